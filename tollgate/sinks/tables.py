@@ -67,11 +67,21 @@ def create_tables(
             f"USING parquet PARTITIONED BY (`{BATCH_COLUMN}`){where}"
         )
         if location and not existed:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            _recover_partitions(spark, name)
         names.append(f"{database}.{table}")
     return names[0], names[1]
 
 
+def _recover_partitions(spark: SparkSession, name: str) -> None:
+    """Register partitions already present under a new table's folder; a
+    folder that does not exist yet simply holds none."""
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except Exception as error:
+        if "FileNotFound" not in str(error) and "does not exist" not in str(error):
+            raise
+
+
 def require_tables(spark: SparkSession, *tables: str) -> None:
     """Raise ``MissingTableError`` unless every table exists."""
     missing = [t for t in tables if not spark.catalog.tableExists(t)]
