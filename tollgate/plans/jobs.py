@@ -19,14 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import messages as M
+from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
+from tollgate.operators.messages import evaluate_once
+from tollgate.plans import feeder as FD
 from tollgate.plans import quality as Q
-from tollgate.plans.loading import gained_rows, validate_to_tables
+from tollgate.plans.loading import append_routed, gained_rows, validate_to_tables
 from tollgate.schemas import FAILURE_COLUMNS, VALID_COLUMNS
 from tollgate.session import configure, new_work_dir
+from tollgate.sinks import bus
 from tollgate.sinks import tables as T
 from tollgate.sources import messages as SM
 from tollgate.sources import snapshots as SS
+from tollgate.streaming import counts as SC
+from tollgate.streaming import feeder as SF
+from tollgate.streaming import quality as SQ
 
 MESSAGES = "messages.parquet"
 SNAPSHOTS = "snapshots.parquet"
@@ -182,3 +189,153 @@ def quality_batch_job(spark: SparkSession, root: str) -> DataFrame:
     valid, failure, _ = fresh_tables(spark, "quality_batch")
     token = validate_to_tables(messages(spark, root), valid, failure)
     return gained_rows(spark, valid, failure, [token])
+
+
+def snapshots_to_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split accepted responses, validate every record into fresh tables and
+    return the rows they gained."""
+    valid, failure, _ = fresh_tables(spark, "snapshots_to_tables")
+    T.require_tables(spark, valid, failure)
+    token = T.new_batch_token()
+    elements = FD.feed_elements(snapshots(spark, root))
+    routed = evaluate_once(Q.table_rows(FD.assess_elements(elements, Q.run_clock())))
+    append_routed(routed, valid, failure, token)
+    return gained_rows(spark, valid, failure, [token])
+
+
+# Poll responses and the feeder.
+
+
+def scan_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots(spark, root)
+
+
+def snapshot_acceptance_job(spark: SparkSession, root: str) -> DataFrame:
+    judged = S.snapshot_acceptance(snapshots(spark, root))
+    return judged.select(
+        "snapshot_id", "exchange", "fetched_at", "http_status", "accepted", "reason", "record_count"
+    )
+
+
+def guard_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    return S.guard_snapshots(snapshots(spark, root)).select(
+        "snapshot_id", "exchange", "fetched_at", "body"
+    )
+
+
+def explode_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    return S.explode_snapshots(snapshots(spark, root))
+
+
+def encode_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    return S.encode_messages(snapshots(spark, root))
+
+
+def count_snapshot_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return S.count_snapshot_records(snapshots(spark, root))
+
+
+def publish_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the encoded messages to a fresh folder sink; read it back."""
+    sink = os.path.join(new_work_dir(spark, "publish_messages"), "messages")
+    bus.publish_messages(S.encode_messages(snapshots(spark, root)), sink)
+    return bus.read_published(spark, sink).select("value")
+
+
+def feeder_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the feeder once over every landed response; the published messages."""
+    work = new_work_dir(spark, "feeder_batch")
+    sink, counts = os.path.join(work, "messages"), os.path.join(work, "counts")
+    FD.publish_feed(snapshots(spark, root), sink, counts, T.new_batch_token())
+    return FD.read_feed(spark, sink).select(*FD.MESSAGE_ATTRIBUTES[:2], "position", "value")
+
+
+# Streams over the landed tables, each run until everything available is read.
+
+
+def _stream_source_dir(root: str) -> str:
+    return root
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(str(error))
+
+
+def read_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into a folder (exactly once per checkpoint); read it back."""
+    configure(spark)
+    work = new_work_dir(spark, "read_messages")
+    stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .trigger(availableNow=True)
+        .start(os.path.join(work, "out"))
+    )
+    _run(query)
+    return spark.read.schema(SM.MESSAGE_SCHEMA).parquet(os.path.join(work, "out"))
+
+
+def stream_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed responses into a folder; read it back."""
+    configure(spark)
+    work = new_work_dir(spark, "stream_snapshots")
+    stream = SS.stream_snapshots(spark, _stream_source_dir(root), glob=SNAPSHOTS)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .trigger(availableNow=True)
+        .start(os.path.join(work, "out"))
+    )
+    _run(query)
+    return spark.read.schema(SS.SNAPSHOT_SCHEMA).parquet(os.path.join(work, "out"))
+
+
+def run_quality_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the feed as a stream into fresh tables; the rows they gained."""
+    configure(spark)
+    valid, failure, work = fresh_tables(spark, "run_quality_stream")
+    stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    query = SQ.run_quality_stream(
+        stream, valid, failure, os.path.join(work, "checkpoint"), available_now=True
+    )
+    _run(query)
+    return gained_rows(spark, valid, failure)
+
+
+def snapshots_to_tables_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    valid, failure, work = fresh_tables(spark, "snapshots_to_tables_stream")
+    stream = SS.stream_snapshots(spark, _stream_source_dir(root), glob=SNAPSHOTS)
+    query = SQ.snapshots_to_tables_stream(
+        stream, valid, failure, os.path.join(work, "checkpoint"), available_now=True
+    )
+    _run(query)
+    return gained_rows(spark, valid, failure)
+
+
+def feeder_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    work = new_work_dir(spark, "feeder_stream")
+    sink, counts = os.path.join(work, "messages"), os.path.join(work, "counts")
+    stream = SS.stream_snapshots(spark, _stream_source_dir(root), glob=SNAPSHOTS)
+    query = SF.feeder_stream(
+        stream, sink, counts, os.path.join(work, "checkpoint"), available_now=True
+    )
+    _run(query)
+    return FD.read_feed(spark, sink).select("snapshot_id", "exchange", "position", "value")
+
+
+def stream_dimension_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    work = new_work_dir(spark, "stream_dimension_counts")
+    output = os.path.join(work, "counts")
+    stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    query = SC.stream_dimension_counts(
+        stream, output, os.path.join(work, "checkpoint"), available_now=True
+    )
+    _run(query)
+    return SC.read_counts(spark, output)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tollgate.operators.messages import evaluate_once
 from tollgate.operators.rules import LISTING_RULES, RuleSet
 from tollgate.plans import quality as Q
+from tollgate.plans.feeder import assess_elements, feed_elements
 from tollgate.plans.loading import append_routed
 from tollgate.sinks import tables as T
 
@@ -100,3 +101,21 @@ def run_quality_stream(
     return stream_table_rows(
         routed, valid_table, failure_table, checkpoint, trigger, available_now
     )
+
+
+def snapshots_to_tables_stream(
+    source: DataFrame,
+    valid_table: str,
+    failure_table: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    available_now: bool = False,
+    rules: RuleSet = LISTING_RULES,
+) -> StreamingQuery:
+    """Split each newly landed response of ``source`` (from
+    ``stream_snapshots``) into records, validate them and append each to the
+    valid or the failure table; rejected responses are skipped."""
+    routed = evaluate_once(Q.table_rows(assess_elements(feed_elements(source), None, rules)))
+    return stream_table_rows(
+        routed, valid_table, failure_table, checkpoint, trigger, available_now
+    )
