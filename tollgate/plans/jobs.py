@@ -23,7 +23,9 @@ from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
 from tollgate.operators.messages import evaluate_once
 from tollgate.plans import feeder as FD
+from tollgate.plans import polls as P
 from tollgate.plans import quality as Q
+from tollgate.plans import reports as R
 from tollgate.plans.loading import append_routed, gained_rows, validate_to_tables
 from tollgate.schemas import FAILURE_COLUMNS, VALID_COLUMNS
 from tollgate.session import configure, new_work_dir
@@ -339,3 +341,73 @@ def stream_dimension_counts_job(spark: SparkSession, root: str) -> DataFrame:
     )
     _run(query)
     return SC.read_counts(spark, output)
+
+
+# Reports over the feed.
+
+
+def failure_counts_by_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.failure_counts_by_dimension(assessed_messages(spark, root))
+
+
+def failure_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.failure_counts_hourly(assessed_messages(spark, root))
+
+
+def exchange_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.exchange_quality(assessed_messages(spark, root), exchanges(spark, root))
+
+
+def quality_by_listing_type_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.quality_by_listing_type(assessed_messages(spark, root))
+
+
+def rule_violations_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.rule_violations_daily(assessed_messages(spark, root))
+
+
+def invalid_values_by_rule_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.invalid_values_by_rule(assessed_messages(spark, root))
+
+
+def top_failing_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.top_failing_symbols(assessed_messages(spark, root))
+
+
+def persistent_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.persistent_failures(assessed_messages(spark, root))
+
+
+def distinct_failing_symbols_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.distinct_failing_symbols_approx(assessed_messages(spark, root))
+
+
+def valid_listings_by_mic_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.valid_listings_by_mic(assessed_messages(spark, root))
+
+
+def latest_valid_listing_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.latest_valid_listing(assessed_messages(spark, root))
+
+
+def redelivery_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.redelivery_counts(SM.read_messages(spark, _path(root, MESSAGES)))
+
+
+# Reports over the poll responses.
+
+
+def poll_health_by_exchange_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.poll_health_by_exchange(snapshots(spark, root), exchanges(spark, root))
+
+
+def poll_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.poll_coverage(snapshots(spark, root), exchanges(spark, root))
+
+
+def listing_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.listing_changes(snapshots(spark, root))
+
+
+def snapshot_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.snapshot_quality_summary(snapshots(spark, root))
