@@ -36,6 +36,15 @@ def outcome_counts(names: tuple[str, ...] = tuple(OUTCOME_COLUMNS)) -> list[Colu
     return [count_if(F.col("outcome") == OUTCOME_COLUMNS[n]).alias(n) for n in names]
 
 
+def settled(assessed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``assessed``, computed in their own projection.
+
+    The checks make large expressions; grouping directly on them would pull
+    the whole parse into the aggregation's generated code, which then exceeds
+    the JVM's method size and runs interpreted."""
+    return M.evaluate_once(assessed.select(*columns))
+
+
 def validation_failures(assessed: DataFrame) -> DataFrame:
     """Parseable messages that break at least one rule."""
     return assessed.where(F.col("parseable") & (F.col("route") == V.INVALID))
@@ -49,7 +58,7 @@ def failure_counts_by_dimension(assessed: DataFrame) -> DataFrame:
     """Failure rows per (error_type, dq_dimension) and their share of all
     messages. The grouping leaves at most five rows, so the total is taken
     over that tiny result."""
-    by_outcome = assessed.groupBy("outcome").agg(F.count(F.lit(1)).alias("failures"))
+    by_outcome = settled(assessed, ["outcome"]).groupBy("outcome").agg(F.count(F.lit(1)).alias("failures"))
     total = F.sum("failures").over(Window.partitionBy(F.lit(0)))
     shares = by_outcome.withColumn("share", F.col("failures") / total)
     failed = shares.where(F.col("outcome") != Q.OUTCOME_VALID)
