@@ -50,8 +50,11 @@ def validation_failures(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("parseable") & (F.col("route") == V.INVALID))
 
 
-def valid_messages(assessed: DataFrame) -> DataFrame:
-    return assessed.where(F.col("outcome") == Q.OUTCOME_VALID)
+def valid_messages(assessed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the messages that pass every rule, settled first so the
+    filter on ``outcome`` does not run the parse a second time."""
+    kept = settled(assessed, list(dict.fromkeys([*columns, "outcome"])))
+    return kept.where(F.col("outcome") == Q.OUTCOME_VALID)
 
 
 def failure_counts_by_dimension(assessed: DataFrame) -> DataFrame:
@@ -207,7 +210,8 @@ def distinct_failing_symbols_approx(assessed: DataFrame, rsd: float = 0.01) -> D
 def valid_listings_by_mic(assessed: DataFrame) -> DataFrame:
     """Per ``mic`` text of valid messages: rows, distinct symbols, first and
     last publish time."""
-    return valid_messages(assessed).groupBy("mic").agg(
+    kept = valid_messages(assessed, ["mic", "symbol", "publish_time"])
+    return kept.groupBy("mic").agg(
         F.count(F.lit(1)).alias("valid_rows"),
         F.countDistinct("symbol").alias("distinct_symbols"),
         F.min("publish_time").alias("first_seen"),
@@ -225,7 +229,8 @@ def latest_valid_listing(assessed: DataFrame) -> DataFrame:
     """
     fields = Q.field_texts()
     latest = F.max(F.struct(F.col("publish_time"), F.col("message_id"), *fields))
-    grouped = valid_messages(assessed).groupBy("symbol", "mic").agg(
+    kept = valid_messages(assessed, [*Q.field_texts(), "publish_time", "message_id"])
+    grouped = kept.groupBy("symbol", "mic").agg(
         latest.alias("_latest"),
         F.min("publish_time").alias("first_seen"),
         F.countDistinct(F.struct(*fields)).alias("versions"),
