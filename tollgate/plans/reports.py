@@ -45,9 +45,11 @@ def settled(assessed: DataFrame, columns: list[str]) -> DataFrame:
     return M.evaluate_once(assessed.select(*columns))
 
 
-def validation_failures(assessed: DataFrame) -> DataFrame:
-    """Parseable messages that break at least one rule."""
-    return assessed.where(F.col("parseable") & (F.col("route") == V.INVALID))
+def validation_failures(assessed: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the parseable messages that break at least one rule,
+    settled first so the filter does not run the parse a second time."""
+    kept = settled(assessed, list(dict.fromkeys([*columns, "parseable", "route"])))
+    return kept.where(F.col("parseable") & (F.col("route") == V.INVALID))
 
 
 def valid_messages(assessed: DataFrame, columns: list[str]) -> DataFrame:
@@ -173,7 +175,9 @@ def invalid_values_by_rule(assessed: DataFrame, rules: RuleSet = LISTING_RULES)
 def top_failing_symbols(assessed: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` present symbols with the most validation failures; ties go
     to the smaller symbol in code-point order."""
-    failing = validation_failures(assessed).where(~F.col("_missing_symbol"))
+    failing = validation_failures(assessed, ["symbol", "publish_time", "_missing_symbol"]).where(
+        ~F.col("_missing_symbol")
+    )
     counted = failing.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("failures"),
         F.max("publish_time").alias("last_failed_at"),
@@ -188,7 +192,7 @@ def top_failing_symbols(assessed: DataFrame, top: int = 20) -> DataFrame:
 def persistent_failures(assessed: DataFrame) -> DataFrame:
     """Per (symbol, mic): validation failures, on how many UTC days, and when
     the defect was first and last seen."""
-    failing = validation_failures(assessed)
+    failing = validation_failures(assessed, ["symbol", "mic", "publish_time"])
     return failing.groupBy("symbol", "mic").agg(
         F.count(F.lit(1)).alias("failures"),
         F.countDistinct(utc_day(F.col("publish_time"))).alias("failing_days"),
@@ -201,7 +205,9 @@ def distinct_failing_symbols_approx(assessed: DataFrame, rsd: float = 0.01) -> D
     """Per UTC day, a HyperLogLog++ estimate (relative standard deviation
     ``rsd``) of distinct symbols among validation failures. The sketches are
     merged across tasks, so no task holds a day's symbols."""
-    failing = validation_failures(assessed).where(F.col("symbol").isNotNull())
+    failing = validation_failures(assessed, ["symbol", "publish_time"]).where(
+        F.col("symbol").isNotNull()
+    )
     return failing.groupBy(utc_day(F.col("publish_time")).alias("day")).agg(
         F.approx_count_distinct("symbol", rsd).cast("double").alias("distinct_symbols")
     )
