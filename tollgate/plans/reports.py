@@ -79,7 +79,8 @@ def failure_counts_by_dimension(assessed: DataFrame) -> DataFrame:
 
 def failure_counts_hourly(assessed: DataFrame) -> DataFrame:
     """Messages per UTC publish hour, split by outcome."""
-    return assessed.groupBy(utc_hour(F.col("publish_time")).alias("hour")).agg(
+    kept = settled(assessed, ["publish_time", "outcome"])
+    return kept.groupBy(utc_hour(F.col("publish_time")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"), *outcome_counts()
     )
 
@@ -89,7 +90,7 @@ def exchange_quality(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
     so ``us`` and `` US `` count as ``US``. The exchange names are joined to
     the aggregate, which has one row per exchange code."""
     code = F.upper(F.trim(F.col("exchange")))
-    per_exchange = assessed.groupBy(code.alias("exchange")).agg(
+    per_exchange = settled(assessed, ["exchange", "outcome"]).groupBy(code.alias("exchange")).agg(
         F.count(F.lit(1)).alias("messages"),
         *outcome_counts(("valid", "parsing")),
     )
@@ -111,7 +112,7 @@ def exchange_quality(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 def quality_by_listing_type(assessed: DataFrame) -> DataFrame:
     """Parsed messages per ``type`` text, split by outcome."""
-    parsed = assessed.where(F.col("parseable"))
+    parsed = settled(assessed, ["type", "outcome", "parseable"]).where(F.col("parseable"))
     counted = parsed.groupBy("type").agg(
         F.count(F.lit(1)).alias("messages"),
         *outcome_counts(("valid", "completeness", "validity", "both")),
@@ -126,7 +127,8 @@ def rule_violations_daily(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -
     """Per UTC day, one row per rule: parsed messages checked and how many
     broke the rule. All rules are counted in one aggregation, then unpivoted,
     so a day reports every rule, zeros included."""
-    parsed = assessed.where(F.col("parseable"))
+    flags = [V.rule_column(i) for i in range(len(rules.rules))]
+    parsed = settled(assessed, ["publish_time", "parseable", *flags]).where(F.col("parseable"))
     sums = [
         count_if(F.col(V.rule_column(i)).isNotNull()).alias(f"v{i}")
         for i in range(len(rules.rules))
@@ -152,7 +154,9 @@ def rule_violations_daily(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -
 def invalid_values_by_rule(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -> DataFrame:
     """Each distinct value a validity rule rejected, with how often and when."""
     validity = [(i, r) for i, r in enumerate(rules.rules) if r.dimension == VALIDITY]
-    parsed = assessed.where(F.col("parseable"))
+    needed = ["publish_time", "parseable", *dict.fromkeys(r.field for _, r in validity)]
+    needed += [V.rule_column(i) for i, _ in validity]
+    parsed = settled(assessed, needed).where(F.col("parseable"))
     hits = F.array(
         *[
             F.struct(
