@@ -41,6 +41,10 @@ MESSAGES = "messages.parquet"
 SNAPSHOTS = "snapshots.parquet"
 EXCHANGES = "exchanges.parquet"
 
+# The processing stamp of the message jobs, whose clock is the publish time,
+# stated in SQL over a ``messages`` view.
+STAMP_PROCESSING_TIME_SQL = "SELECT message_id, publish_time AS processing_timestamp FROM messages"
+
 
 def _path(root: str, name: str) -> str:
     return os.path.join(root, name)

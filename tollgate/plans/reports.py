@@ -26,6 +26,14 @@ OUTCOME_COLUMNS = {
     "parsing": Q.OUTCOME_PARSING,
 }
 
+# Repeated deliveries stated in SQL over a ``messages`` view.
+REDELIVERY_COUNTS_SQL = """
+SELECT message_id, count(*) AS deliveries
+FROM messages
+GROUP BY message_id
+HAVING count(*) > 1
+"""
+
 
 def count_if(condition: Column) -> Column:
     """Rows where ``condition`` holds, as BIGINT (NULL counts as false)."""

@@ -22,6 +22,10 @@ from tollgate.schemas import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
+# What reading the whole feed returns, stated in SQL over a ``messages`` view:
+# every row unchanged, bytes and repeats included.
+READ_MESSAGES_SQL = "SELECT message_id, publish_time, exchange, value FROM messages"
+
 
 def _shape(df: DataFrame, fmt: str) -> DataFrame:
     """Bring a source's own columns to the declared message schema."""

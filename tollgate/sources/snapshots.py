@@ -17,6 +17,10 @@ from tollgate.schemas import EXCHANGE_SCHEMA, SNAPSHOT_SCHEMA
 
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT_SCHEMA.fields]
 
+# What scanning (or streaming to the end) all landed responses returns, stated
+# in SQL over a ``snapshots`` view: every row unchanged.
+SCAN_SNAPSHOTS_SQL = "SELECT snapshot_id, exchange, fetched_at, http_status, body FROM snapshots"
+
 
 def scan_snapshots(
     spark: SparkSession,
