@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tollgate.plans import feeder as FD
 from tollgate.plans import quality as Q
-from tollgate.plans.loading import validate_to_tables
+from tollgate.operators.messages import evaluate_once
+from tollgate.plans.loading import append_routed, validate_to_tables
 from tollgate.schemas import FAILURE_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS, VALID_COLUMNS
 from tollgate.sinks import tables as T
 from tollgate.sources import messages as SM
@@ -151,3 +152,46 @@ def test_feeder_stream_equals_feeder_batch(spark, small, tmp_path):
     columns = ["snapshot_id", "position", "value"]
     assert _bag(streamed, columns) == _bag(batch, columns)
     assert streamed.count() > 0
+
+
+def test_each_micro_batch_has_one_processing_time_in_both_tables(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    good = [json.dumps({**GOOD, "symbol": f"S{i}"}).encode() for i in range(30)]
+    _land(source, good + [b"{", b"null"], "part-1")
+    _land(source, good[:5] + [json.dumps({**GOOD, "currency": "usd"}).encode()], "part-2", 100)
+    valid_table, failure_table = _tables(spark, tmp_path)
+    stream = SM.stream_messages(spark, source, glob="*.parquet", max_files_per_trigger=1)
+    query = SQ.run_quality_stream(
+        stream, valid_table, failure_table, str(tmp_path / "cp"), available_now=True
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    both = spark.table(valid_table).select(T.BATCH_COLUMN, "processing_timestamp").unionByName(
+        spark.table(failure_table).select(T.BATCH_COLUMN, "processing_timestamp")
+    )
+    stamps = both.groupBy(T.BATCH_COLUMN).agg(
+        F.countDistinct("processing_timestamp").alias("stamps"), F.count(F.lit(1)).alias("rows")
+    )
+    assert sorted((r["stamps"], r["rows"]) for r in stamps.collect()) == [(1, 6), (1, 32)]
+
+
+def test_snapshot_stream_equals_snapshot_batch(spark, small, tmp_path):
+    streamed_tables = _tables(spark, tmp_path / "stream")
+    query = SQ.snapshots_to_tables_stream(
+        SS.stream_snapshots(spark, small, glob="snapshots.parquet"),
+        *streamed_tables, str(tmp_path / "cp"), available_now=True,
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    batch_tables = _tables(spark, tmp_path / "batch")
+    snapshots = SS.scan_snapshots(spark, os.path.join(small, "snapshots.parquet"))
+    elements = FD.feed_elements(snapshots)
+    routed = evaluate_once(Q.table_rows(FD.assess_elements(elements, F.lit(STAMP))))
+    append_routed(routed, *batch_tables, T.new_batch_token())
+    compared = [*RECORD_FIELDS, "error_type", "dq_dimension", "error_details", "original_payload"]
+    for streamed, batch in zip(streamed_tables, batch_tables):
+        got = T.read_table(spark, streamed)
+        assert got.where(F.col("processing_timestamp").isNull()).count() == 0
+        columns = [c for c in compared if c in got.columns]
+        assert _bag(got, columns) == _bag(T.read_table(spark, batch), columns)
+    assert T.read_table(spark, streamed_tables[0]).count() > 0

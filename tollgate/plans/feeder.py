@@ -29,11 +29,12 @@ from tollgate.sinks import bus
 MESSAGE_ATTRIBUTES = ("snapshot_id", "exchange", "position")
 
 
-def feed_elements(snapshots: DataFrame) -> DataFrame:
+def feed_elements(snapshots: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted responses split into ``snapshot_id, exchange, fetched_at,
-    position, element`` rows, one per array element of any JSON type."""
-    accepted = S.accepted_snapshots(snapshots, ["snapshot_id", "exchange", "fetched_at"])
-    return S.explode_elements(accepted, ["snapshot_id", "exchange", "fetched_at"])
+    position, element`` rows (after any ``extra`` columns of the response),
+    one per array element of any JSON type."""
+    keep = ["snapshot_id", "exchange", "fetched_at", *extra]
+    return S.explode_elements(S.accepted_snapshots(snapshots, keep), keep)
 
 
 def feed_messages(snapshots: DataFrame) -> DataFrame:

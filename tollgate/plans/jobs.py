@@ -22,6 +22,7 @@ from tollgate.operators import messages as M
 from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
 from tollgate.operators.messages import evaluate_once
+from tollgate.operators.partitioning import spread
 from tollgate.plans import feeder as FD
 from tollgate.plans import polls as P
 from tollgate.plans import quality as Q
@@ -50,16 +51,6 @@ def _path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer input partitions
-    than there are cores (a feed landed as one large file); a scan of many
-    files is left as it is, without a shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """The landed message feed of a dataset folder, spread for parsing."""
     configure(spark)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tollgate.operators.partitioning import spread
 from tollgate.plans.feeder import publish_feed
 from tollgate.streaming.quality import batch_token, checkpoint_query_id, start
 
@@ -28,7 +29,7 @@ class _FeedWriter:
         if self.query_id is None:
             self.query_id = checkpoint_query_id(batch.sparkSession, self.checkpoint)
         token = batch_token(self.query_id, batch_id)
-        publish_feed(batch, self.sink, self.counts_path, token, self.fmt, self.options)
+        publish_feed(spread(batch), self.sink, self.counts_path, token, self.fmt, self.options)
 
 
 def feeder_stream(
