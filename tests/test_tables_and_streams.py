@@ -195,3 +195,21 @@ def test_snapshot_stream_equals_snapshot_batch(spark, small, tmp_path):
         columns = [c for c in compared if c in got.columns]
         assert _bag(got, columns) == _bag(T.read_table(spark, batch), columns)
     assert T.read_table(spark, streamed_tables[0]).count() > 0
+
+
+def test_declaring_tables_again_keeps_and_finds_their_rows(spark, tmp_path):
+    location = str(tmp_path / "tables")
+    database = f"t_{uuid.uuid4().hex[:10]}"
+    valid_table, failure_table = T.create_tables(spark, database, location)
+    token = validate_to_tables(
+        _bodies(spark, [json.dumps(GOOD).encode(), b"nope", b"{}"]), valid_table, failure_table
+    )
+    assert T.create_tables(spark, database, location) == (valid_table, failure_table)
+    assert T.read_table(spark, valid_table).count() == 1
+    elsewhere = T.create_tables(spark, f"t_{uuid.uuid4().hex[:10]}", location)
+    assert T.read_table(spark, elsewhere[0]).columns == list(VALID_COLUMNS)
+    assert T.read_table(spark, elsewhere[1]).columns == list(FAILURE_COLUMNS)
+    assert T.read_table(spark, elsewhere[0], [token]).count() == 1
+    assert T.read_table(spark, elsewhere[1], [token]).count() == 2
+    empty = T.create_tables(spark, f"t_{uuid.uuid4().hex[:10]}", str(tmp_path / "other"))
+    assert [T.read_table(spark, t).count() for t in empty] == [0, 0]

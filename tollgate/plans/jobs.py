@@ -165,6 +165,19 @@ def union_failures_job(spark: SparkSession, root: str) -> DataFrame:
 # Table loading.
 
 
+def create_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the two tables, load the feed into them, and declare them again
+    (a no-op) and in a second database over the same folders, as a new
+    deployment would; returns the rows the second declaration finds."""
+    valid, failure, work = fresh_tables(spark, "create_tables")
+    location = os.path.join(work, "tables")
+    T.create_tables(spark, valid.split(".")[0], location)
+    token = validate_to_tables(messages(spark, root), valid, failure)
+    database = f"tollgate_create_tables_{uuid.uuid4().hex[:12]}"
+    found_valid, found_failure = T.create_tables(spark, database, location)
+    return gained_rows(spark, found_valid, found_failure, [token])
+
+
 def write_valid_job(spark: SparkSession, root: str) -> DataFrame:
     """Append the valid rows to a freshly declared valid table; its content."""
     valid, _, _ = fresh_tables(spark, "write_valid")
