@@ -127,3 +127,35 @@ def test_landed_poll_reports_hold_their_laws(spark, data_dir):
         summary = jobs.snapshot_quality_summary_job(spark, root).collect()
         for r in summary:
             assert r["records"] == r["valid"] + r["completeness"] + r["validity"] + r["both"] + r["parsing"]
+
+
+def _plain_record_counts():
+    """exchange -> sorted [(time, records)] of accepted polls, elements of any
+    JSON type counted."""
+    counts = {}
+    for ex, h, status, body in POLLS:
+        if status is None or body is None or status >= 400:
+            continue
+        try:
+            value = json.loads(body)
+        except ValueError:
+            continue
+        if isinstance(value, list):
+            at = T0 + timedelta(hours=h)
+            by_time = counts.setdefault(ex, {})
+            by_time[at] = by_time.get(at, 0) + len(value)
+    return {ex: sorted(by_time.items()) for ex, by_time in counts.items()}
+
+
+def test_snapshot_size_drift(spark):
+    for threshold in (0.1, 0.6):
+        expected = set()
+        for ex, polls in _plain_record_counts().items():
+            for (before_at, before), (at, now) in zip(polls, polls[1:]):
+                share = (now - before) / before if before else None
+                if (share is None and now > 0) or (share is not None and abs(share) > threshold):
+                    expected.add((ex, _naive(at), _naive(before_at), now, before, now - before, share))
+        got = P.snapshot_size_drift(_snapshots(spark), threshold).collect()
+        assert len(got) == len(expected)
+        assert {tuple(r) for r in got} == expected
+    assert len(expected) == 2

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from brute_force import FIELDS, judge, outcome_row, parse_object
 
+from tollgate.operators.rules import LISTING_RULES
 from tollgate.plans import jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -37,6 +38,7 @@ def judged(spark, data_dir):
                     "symbol_bad": any(m.startswith("Symbol") for m in validity),
                     "figi_bad": any(m.startswith("FIGI") for m in validity),
                     "missing": len(completeness),
+                    "missing_fields": tuple(m.rsplit(": ", 1)[1] for m in completeness),
                     **{k: row[k] for k in ("outcome", *FIELDS)},
                 }
             )
@@ -199,3 +201,33 @@ def test_distinct_failing_symbols_approx(spark, data_dir, judged, folder):
     assert set(got) == set(exact.index)
     for day, n in exact.items():
         assert abs(got[day] - n) <= max(2, 0.05 * n)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_failure_reasons_by_exchange(spark, data_dir, judged, folder):
+    checks = {
+        ("allowed_values", "currency"): "currency_bad",
+        ("length", "symbol"): "symbol_bad",
+        ("pattern", "figi"): "figi_bad",
+    }
+    expected = {}
+    for r in judged[folder].itertuples(index=False):
+        group = None if r.exchange is None else r.exchange.strip(" ").upper()
+        messages = expected.setdefault(group, {"messages": 0})
+        messages["messages"] += 1
+        hits = {("parse", None): not r.parseable}
+        for rule in LISTING_RULES.rules:
+            key = (rule.name, rule.field)
+            if rule.name == "required":
+                hits[key] = r.parseable and rule.field in r.missing_fields
+            else:
+                hits[key] = r.parseable and getattr(r, checks[key])
+        for key, hit in hits.items():
+            messages[key] = messages.get(key, 0) + int(hit)
+    got = jobs.failure_reasons_by_exchange_job(spark, os.path.join(data_dir, folder)).collect()
+    assert len(got) == len(expected) * (len(LISTING_RULES.rules) + 1)
+    for row in got:
+        counts = expected[row["exchange"]]
+        assert row["messages"] == counts["messages"]
+        assert row["violations"] == counts[(row["rule"], row["field"])]
+        assert row["share"] == pytest.approx(row["violations"] / row["messages"])

@@ -366,6 +366,10 @@ def exchange_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return R.exchange_quality(assessed_messages(spark, root), exchanges(spark, root))
 
 
+def failure_reasons_by_exchange_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.failure_reasons_by_exchange(assessed_messages(spark, root))
+
+
 def quality_by_listing_type_job(spark: SparkSession, root: str) -> DataFrame:
     return R.quality_by_listing_type(assessed_messages(spark, root))
 
@@ -413,6 +417,10 @@ def poll_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return P.poll_coverage(snapshots(spark, root), exchanges(spark, root))
 
 
+def snapshot_size_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.snapshot_size_drift(snapshots(spark, root))
+
+
 def listing_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return P.listing_changes(snapshots(spark, root))
 

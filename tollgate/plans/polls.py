@@ -24,17 +24,32 @@ ADDED = "added"
 REMOVED = "removed"
 
 
-def neighbours(points: DataFrame, key: str, ts: str) -> DataFrame:
-    """For distinct (``key``, ``ts``) rows, add ``prev_ts`` and ``next_ts``:
-    the neighbouring ``ts`` values of the same key in time order (NULL at the
-    ends)."""
+def neighbours(points: DataFrame, key: str, ts: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``prev_ts`` and ``next_ts``: the neighbouring ``ts`` values of the
+    same key in time order (NULL at the ends).
+
+    Without ``carry`` the distinct (``key``, ``ts``) rows of ``points`` are
+    ordered. With ``carry``, ``points`` must already be unique on (``key``,
+    ``ts``); the carried columns are kept and each gets ``prev_<name>``, its
+    value at ``prev_ts``. Reading such rows as they are lets every branch of
+    the plan share one shuffle of ``points`` instead of recomputing it.
+    """
     day = "_day"
-    dated = points.select(key, ts).distinct().withColumn(day, utc_day(F.col(ts)))
+    base = points.select(key, ts, *carry)
+    if not carry:
+        base = base.distinct()
+    dated = base.withColumn(day, utc_day(F.col(ts)))
     in_day = Window.partitionBy(key, day).orderBy(ts)
     local = dated.withColumns(
-        {"_prev": F.lag(ts).over(in_day), "_next": F.lead(ts).over(in_day)}
+        {
+            "_prev": F.lag(ts).over(in_day),
+            "_next": F.lead(ts).over(in_day),
+            **{f"_prev_{c}": F.lag(c).over(in_day) for c in carry},
+        }
+    )
+    days = dated.groupBy(key, day).agg(
+        F.min(ts).alias("_first"), F.max(F.struct(ts, *carry)).alias("_last")
     )
-    days = dated.groupBy(key, day).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     across = Window.partitionBy(key).orderBy(day)
     linked = days.select(
         key,
@@ -42,12 +57,27 @@ def neighbours(points: DataFrame, key: str, ts: str) -> DataFrame:
         F.lag("_last").over(across).alias("_prev_day_last"),
         F.lead("_first").over(across).alias("_next_day_first"),
     )
-    joined = local.join(linked, [key, day])
+    # A null-safe join infers no NOT NULL filters, which would otherwise be
+    # pushed into one branch only and keep the two from sharing a shuffle.
+    here, there = local.alias("_here"), linked.alias("_there")
+    joined = here.join(
+        there,
+        F.col(f"_here.{key}").eqNullSafe(F.col(f"_there.{key}"))
+        & F.col(f"_here.{day}").eqNullSafe(F.col(f"_there.{day}")),
+    )
+    in_day_prev = F.col("_prev").isNotNull()
     return joined.select(
-        key,
+        F.col(f"_here.{key}").alias(key),
         ts,
-        F.coalesce(F.col("_prev"), F.col("_prev_day_last")).alias("prev_ts"),
+        *carry,
+        F.coalesce(F.col("_prev"), F.col(f"_prev_day_last.{ts}")).alias("prev_ts"),
         F.coalesce(F.col("_next"), F.col("_next_day_first")).alias("next_ts"),
+        *[
+            F.when(in_day_prev, F.col(f"_prev_{c}"))
+            .otherwise(F.col(f"_prev_day_last.{c}"))
+            .alias(f"prev_{c}")
+            for c in carry
+        ],
     )
 
 
@@ -88,8 +118,9 @@ def poll_coverage(snapshots: DataFrame, exchanges: DataFrame) -> DataFrame:
 
     Responses are first counted per (exchange, fetched_at); the poll counts
     and the gaps both derive from that one aggregate, so bodies are parsed
-    once."""
-    judged = acceptance(snapshots)
+    once: a response without an exchange can match no listed exchange and is
+    dropped first, so every branch reads the same aggregate."""
+    judged = acceptance(snapshots).where(F.col("exchange").isNotNull())
     per_time = judged.groupBy("exchange", "fetched_at").agg(
         F.count(F.lit(1)).alias("polls"), count_if(F.col("accepted")).alias("accepted")
     )
@@ -98,8 +129,12 @@ def poll_coverage(snapshots: DataFrame, exchanges: DataFrame) -> DataFrame:
         F.sum("accepted").alias("accepted"),
         F.max(F.when(F.col("accepted") > 0, F.col("fetched_at"))).alias("last_accepted_at"),
     )
-    accepted = per_time.where(F.col("accepted") > 0).select("exchange", "fetched_at")
-    linked = neighbours(accepted, "exchange", "fetched_at").where(F.col("prev_ts").isNotNull())
+    # Every row has polls >= 1; naming the column keeps this branch on the
+    # same aggregate as ``counts``, so the responses are shuffled and parsed once.
+    accepted = per_time.where((F.col("accepted") > 0) & (F.col("polls") > 0))
+    linked = neighbours(accepted, "exchange", "fetched_at", carry=("accepted",)).where(
+        F.col("prev_ts").isNotNull()
+    )
     gaps = linked.select(
         "exchange", seconds_between(F.col("fetched_at"), F.col("prev_ts")).alias("gap_s")
     )
@@ -124,6 +159,39 @@ def poll_coverage(snapshots: DataFrame, exchanges: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_size_drift(snapshots: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Accepted polls whose record count moved by more than ``threshold`` (a
+    share of the previous count) from the previous accepted poll of the same
+    exchange; responses with equal ``fetched_at`` form one poll.
+
+    A sudden drop usually means a truncated or partial listing response, a
+    jump a response that mixed in another market. A poll after one of zero
+    records counts as moved when it holds any. Responses are parsed once into
+    one row per poll, and the ordering carries each poll's count along, so no
+    poll is looked up again.
+    """
+    judged = acceptance(snapshots).where(F.col("accepted"))
+    per_poll = judged.groupBy("exchange", "fetched_at").agg(
+        F.sum("record_count").cast("bigint").alias("records")
+    )
+    linked = neighbours(per_poll, "exchange", "fetched_at", carry=("records",))
+    paired = linked.where(F.col("prev_ts").isNotNull()).withColumnRenamed(
+        "prev_records", "previous_records"
+    )
+    change = F.col("records") - F.col("previous_records")
+    share = F.when(F.col("previous_records") > 0, change / F.col("previous_records"))
+    moved = F.coalesce(F.abs(share) > F.lit(threshold), F.col("records") > 0)
+    return paired.where(moved).select(
+        "exchange",
+        "fetched_at",
+        F.col("prev_ts").alias("previous_fetched_at"),
+        "records",
+        "previous_records",
+        change.alias("change"),
+        share.cast("double").alias("change_share"),
+    )
+
+
 def listing_changes(snapshots: DataFrame) -> DataFrame:
     """Symbols added or removed between consecutive accepted polls of an
     exchange; responses with equal ``fetched_at`` form one poll.

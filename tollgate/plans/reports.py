@@ -26,6 +26,9 @@ OUTCOME_COLUMNS = {
     "parsing": Q.OUTCOME_PARSING,
 }
 
+# The rule name of unparseable messages in per-rule reports.
+PARSE_RULE = "parse"
+
 # Repeated deliveries stated in SQL over a ``messages`` view.
 REDELIVERY_COUNTS_SQL = """
 SELECT message_id, count(*) AS deliveries
@@ -97,7 +100,7 @@ def exchange_quality(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Volume and failure rate per exchange attribute, trimmed and upper-cased
     so ``us`` and `` US `` count as ``US``. The exchange names are joined to
     the aggregate, which has one row per exchange code."""
-    code = F.upper(F.trim(F.col("exchange")))
+    code = exchange_group(F.col("exchange"))
     per_exchange = settled(assessed, ["exchange", "outcome"]).groupBy(code.alias("exchange")).agg(
         F.count(F.lit(1)).alias("messages"),
         *outcome_counts(("valid", "parsing")),
@@ -159,6 +162,53 @@ def rule_violations_daily(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -
     return rows.select("day", "rule", "field", "dimension", "checked", "violations")
 
 
+def exchange_group(exchange: Column) -> Column:
+    """The exchange attribute trimmed and upper-cased, so ``us`` and `` US ``
+    form one group; NULL stays NULL."""
+    return F.upper(F.trim(exchange))
+
+
+def failure_reasons_by_exchange(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -> DataFrame:
+    """Per exchange group, one row per rule plus one for unparseable messages:
+    how many of the group's messages broke it and their share of the group.
+
+    Rule rows count parsed messages only, since an unparseable message is
+    judged by no rule. All counts come out of one aggregation on the exchange
+    group, combined inside every task before the shuffle, and are then
+    unpivoted, so each group reports every rule, zeros included."""
+    flags = [V.rule_column(i) for i in range(len(rules.rules))]
+    kept = settled(assessed, ["exchange", "parseable", *flags])
+    parsed = F.col("parseable")
+    sums = [
+        count_if(parsed & F.col(flag).isNotNull()).alias(f"v{i}") for i, flag in enumerate(flags)
+    ]
+    per_group = kept.groupBy(exchange_group(F.col("exchange")).alias("exchange")).agg(
+        F.count(F.lit(1)).alias("messages"), count_if(~parsed).alias("v_parse"), *sums
+    )
+    entries = [
+        F.struct(
+            F.lit(rule.name).alias("rule"),
+            F.lit(rule.field).alias("field"),
+            F.lit(rule.dimension).alias("dimension"),
+            F.col(f"v{i}").alias("violations"),
+        )
+        for i, rule in enumerate(rules.rules)
+    ]
+    entries.append(
+        F.struct(
+            F.lit(PARSE_RULE).alias("rule"),
+            F.lit(None).cast("string").alias("field"),
+            F.lit(M.PARSING_DIMENSION).alias("dimension"),
+            F.col("v_parse").alias("violations"),
+        )
+    )
+    rows = per_group.select("exchange", "messages", F.inline(F.array(*entries)))
+    return rows.select(
+        "exchange", "rule", "field", "dimension", "messages", "violations",
+        (F.col("violations") / F.col("messages")).cast("double").alias("share"),
+    )
+
+
 def invalid_values_by_rule(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -> DataFrame:
     """Each distinct value a validity rule rejected, with how often and when."""
     validity = [(i, r) for i, r in enumerate(rules.rules) if r.dimension == VALIDITY]
