@@ -196,36 +196,40 @@ def listing_changes(snapshots: DataFrame) -> DataFrame:
     """Symbols added or removed between consecutive accepted polls of an
     exchange; responses with equal ``fetched_at`` form one poll.
 
-    The listings are reduced once to distinct (exchange, poll time, symbol)
-    rows, a NULL symbol marking a poll that lists nothing; the poll order and
-    the comparison both read that one shuffled result. Each listed symbol is
-    also projected onto the next poll as "listed before", and one aggregation
-    on (exchange, poll time, symbol) compares both sides, so no listing is
-    joined against another.
+    Each accepted response is reduced to the set of its non-NULL symbol texts
+    (object elements only) where it was parsed, and the responses of one poll
+    are merged into one listing row: a listing is never larger than the
+    response bodies, which already arrive one row each. The poll ordering
+    carries each listing along to the next poll, and the two set differences
+    give the changes, so the responses are parsed once and nothing is joined
+    back.
     """
     keep = ["exchange", "fetched_at"]
     accepted = S.accepted_snapshots(snapshots, keep)
-    elements = accepted.select(*keep, F.explode_outer(F.col(S.ELEMENTS)).alias("element"))
-    symbol = J.value_text(J.field(J.as_object(F.col("element")), "symbol"))
-    entries = elements.select(*keep, symbol.alias("symbol")).distinct()
-    polls = neighbours(entries, "exchange", "fetched_at")
-    listed = entries.where(F.col("symbol").isNotNull()).join(polls, keep)
-    current = listed.select(
-        *keep, "symbol", F.lit(True).alias("now"), F.lit(False).alias("before"),
-        F.col("prev_ts").isNotNull().alias("has_prev"),
-    )
-    shifted = listed.where(F.col("next_ts").isNotNull()).select(
-        "exchange", F.col("next_ts").alias("fetched_at"), "symbol",
-        F.lit(False).alias("now"), F.lit(True).alias("before"), F.lit(True).alias("has_prev"),
-    )
-    sides = current.unionByName(shifted).groupBy(*keep, "symbol").agg(
-        F.max("now").alias("now"), F.max("before").alias("before"), F.max("has_prev").alias("has_prev")
-    )
-    change = (
-        F.when(F.col("now") & ~F.col("before") & F.col("has_prev"), F.lit(ADDED))
-        .when(~F.col("now") & F.col("before"), F.lit(REMOVED))
-    )
-    return sides.select(*keep, "symbol", change.alias("change")).where(F.col("change").isNotNull())
+    symbols = F.filter(
+        F.transform(
+            F.col(S.ELEMENTS), lambda e: J.value_text(J.field(J.as_object(e), "symbol"))
+        ),
+        lambda s: s.isNotNull(),
+    )
+    responses = accepted.select(*keep, F.array_distinct(symbols).alias("_symbols"))
+    per_poll = responses.groupBy(*keep).agg(
+        F.array_distinct(F.flatten(F.collect_list("_symbols"))).alias("listing")
+    )
+    linked = neighbours(per_poll, "exchange", "fetched_at", carry=("listing",)).where(
+        F.col("prev_ts").isNotNull()
+    )
+
+    def tagged(values, change: str):
+        return F.transform(
+            values, lambda v: F.struct(v.alias("symbol"), F.lit(change).alias("change"))
+        )
+
+    changes = F.concat(
+        tagged(F.array_except("listing", "prev_listing"), ADDED),
+        tagged(F.array_except("prev_listing", "listing"), REMOVED),
+    )
+    return linked.select(*keep, F.inline(changes))
 
 
 def snapshot_quality_summary(snapshots: DataFrame, rules: RuleSet = LISTING_RULES) -> DataFrame:
