@@ -159,3 +159,23 @@ def test_snapshot_size_drift(spark):
         assert len(got) == len(expected)
         assert {tuple(r) for r in got} == expected
     assert len(expected) == 2
+
+
+def test_listing_churn_daily(spark):
+    expected = {}
+    for ex, polls in _plain_polls().items():
+        previous = None
+        for at, now in polls:
+            day = at.date()
+            row = expected.setdefault((ex, day), {"polls": 0, "added": 0, "removed": 0})
+            row["polls"] += 1
+            if previous is not None:
+                row["added"] += len(now - previous)
+                row["removed"] += len(previous - now)
+            row.setdefault("first_listed", len(now))
+            row["last_listed"] = len(now)
+            previous = now
+    got = P.listing_churn_daily(_snapshots(spark)).collect()
+    assert {(r["exchange"], r["day"]): {k: r[k] for k in ("polls", "added", "removed", "first_listed", "last_listed")}
+            for r in got} == expected
+    assert len(got) == len(expected)

@@ -417,6 +417,10 @@ def poll_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return P.poll_coverage(snapshots(spark, root), exchanges(spark, root))
 
 
+def listing_churn_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.listing_churn_daily(snapshots(spark, root))
+
+
 def snapshot_size_drift_job(spark: SparkSession, root: str) -> DataFrame:
     return P.snapshot_size_drift(snapshots(spark, root))
 

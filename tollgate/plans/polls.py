@@ -192,17 +192,17 @@ def snapshot_size_drift(snapshots: DataFrame, threshold: float = 0.1) -> DataFra
     )
 
 
-def listing_changes(snapshots: DataFrame) -> DataFrame:
-    """Symbols added or removed between consecutive accepted polls of an
-    exchange; responses with equal ``fetched_at`` form one poll.
+def poll_listings(snapshots: DataFrame) -> DataFrame:
+    """One row per accepted poll of an exchange (responses with equal
+    ``fetched_at`` form one poll): ``listing``, the set of its non-NULL
+    symbol texts (object elements only), and ``prev_ts`` and ``prev_listing``
+    of the previous accepted poll (NULL for the first).
 
-    Each accepted response is reduced to the set of its non-NULL symbol texts
-    (object elements only) where it was parsed, and the responses of one poll
-    are merged into one listing row: a listing is never larger than the
-    response bodies, which already arrive one row each. The poll ordering
-    carries each listing along to the next poll, and the two set differences
-    give the changes, so the responses are parsed once and nothing is joined
-    back.
+    Each response is reduced to its symbol set where it was parsed, and the
+    responses of one poll are merged into one row: a listing is never larger
+    than the response bodies, which already arrive one row each. The poll
+    ordering carries each listing to the next poll, so the responses are
+    parsed once and nothing is joined back.
     """
     keep = ["exchange", "fetched_at"]
     accepted = S.accepted_snapshots(snapshots, keep)
@@ -216,9 +216,15 @@ def listing_changes(snapshots: DataFrame) -> DataFrame:
     per_poll = responses.groupBy(*keep).agg(
         F.array_distinct(F.flatten(F.collect_list("_symbols"))).alias("listing")
     )
-    linked = neighbours(per_poll, "exchange", "fetched_at", carry=("listing",)).where(
-        F.col("prev_ts").isNotNull()
-    )
+    linked = neighbours(per_poll, "exchange", "fetched_at", carry=("listing",))
+    return linked.select(*keep, "listing", "prev_ts", "prev_listing")
+
+
+def listing_changes(snapshots: DataFrame) -> DataFrame:
+    """Symbols added or removed between consecutive accepted polls of an
+    exchange: the two set differences of each poll's listing and the
+    previous one (see ``poll_listings``); the first poll gives no rows."""
+    linked = poll_listings(snapshots).where(F.col("prev_ts").isNotNull())
 
     def tagged(values, change: str):
         return F.transform(
@@ -229,7 +235,41 @@ def listing_changes(snapshots: DataFrame) -> DataFrame:
         tagged(F.array_except("listing", "prev_listing"), ADDED),
         tagged(F.array_except("prev_listing", "listing"), REMOVED),
     )
-    return linked.select(*keep, F.inline(changes))
+    return linked.select("exchange", "fetched_at", F.inline(changes))
+
+
+def listing_churn_daily(snapshots: DataFrame) -> DataFrame:
+    """Per exchange and UTC day of its accepted polls: how many polls arrived,
+    how many symbols they added and removed against each previous poll (the
+    first poll of an exchange compares with nothing), and the listing size
+    at the day's first and last poll. Counted per poll, then summed in one
+    aggregation; no change is exploded into rows."""
+    linked = poll_listings(snapshots)
+    has_prev = F.col("prev_ts").isNotNull()
+    per_poll = linked.select(
+        "exchange",
+        utc_day(F.col("fetched_at")).alias("day"),
+        "fetched_at",
+        F.size("listing").alias("_size"),
+        F.when(has_prev, F.size(F.array_except("listing", "prev_listing"))).otherwise(0).alias("_added"),
+        F.when(has_prev, F.size(F.array_except("prev_listing", "listing"))).otherwise(0).alias("_removed"),
+    )
+    per_day = per_poll.groupBy("exchange", "day").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.sum("_added").cast("bigint").alias("added"),
+        F.sum("_removed").cast("bigint").alias("removed"),
+        F.min(F.struct("fetched_at", "_size")).alias("_first"),
+        F.max(F.struct("fetched_at", "_size")).alias("_last"),
+    )
+    return per_day.select(
+        "exchange",
+        "day",
+        "polls",
+        "added",
+        "removed",
+        F.col("_first._size").cast("bigint").alias("first_listed"),
+        F.col("_last._size").cast("bigint").alias("last_listed"),
+    )
 
 
 def snapshot_quality_summary(snapshots: DataFrame, rules: RuleSet = LISTING_RULES) -> DataFrame:
