@@ -101,16 +101,21 @@ def test_exchange_quality(spark, data_dir, judged, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_quality_by_listing_type(spark, data_dir, judged, folder):
+@pytest.mark.parametrize(
+    "field, job", [("type", jobs.quality_by_listing_type_job), ("currency", jobs.valid_share_by_currency_job)]
+)
+def test_quality_by_field(spark, data_dir, judged, folder, field, job):
     frame = judged[folder]
     parsed = frame[frame["parseable"]]
     expected = []
-    for kind, group in parsed.groupby("type", dropna=False):
-        kind = None if pd.isna(kind) else kind
-        expected.append((kind, len(group), *[int((group["outcome"] == v).sum()) for v in
-                                             ("valid", "Completeness", "Validity", "Completeness, Validity")]))
-    got = jobs.quality_by_listing_type_job(spark, os.path.join(data_dir, folder))
-    assert sorted(expected, key=repr) == _spark_rows(got, ["type", "messages", "valid", "completeness", "validity", "both"])
+    for value, group in parsed.groupby(field, dropna=False):
+        value = None if pd.isna(value) else value
+        expected.append((value, len(group), *[int((group["outcome"] == v).sum()) for v in
+                                              ("valid", "Completeness", "Validity", "Completeness, Validity")]))
+    got = job(spark, os.path.join(data_dir, folder))
+    assert sorted(expected, key=repr) == _spark_rows(got, [field, "messages", "valid", "completeness", "validity", "both"])
+    for r in got.collect():
+        assert r["failure_rate"] == pytest.approx((r["messages"] - r["valid"]) / r["messages"])
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -121,10 +121,11 @@ def exchange_quality(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
     )
 
 
-def quality_by_listing_type(assessed: DataFrame) -> DataFrame:
-    """Parsed messages per ``type`` text, split by outcome."""
-    parsed = settled(assessed, ["type", "outcome", "parseable"]).where(F.col("parseable"))
-    counted = parsed.groupBy("type").agg(
+def quality_by_field(assessed: DataFrame, field: str) -> DataFrame:
+    """Parsed messages per text of the listing field ``field`` (NULL and ""
+    are their own groups), split by outcome, with the failure rate."""
+    parsed = settled(assessed, [field, "outcome", "parseable"]).where(F.col("parseable"))
+    counted = parsed.groupBy(field).agg(
         F.count(F.lit(1)).alias("messages"),
         *outcome_counts(("valid", "completeness", "validity", "both")),
     )
@@ -134,6 +135,17 @@ def quality_by_listing_type(assessed: DataFrame) -> DataFrame:
     )
 
 
+def quality_by_listing_type(assessed: DataFrame) -> DataFrame:
+    """Parsed messages per ``type`` text, split by outcome."""
+    return quality_by_field(assessed, "type")
+
+
+def quality_by_currency(assessed: DataFrame) -> DataFrame:
+    """Parsed messages per ``currency`` text, split by outcome: which markets
+    send the worst records, disallowed currency codes included."""
+    return quality_by_field(assessed, "currency")
+
+
 def rule_violations_daily(assessed: DataFrame, rules: RuleSet = LISTING_RULES) -> DataFrame:
     """Per UTC day, one row per rule: parsed messages checked and how many
     broke the rule. All rules are counted in one aggregation, then unpivoted,
