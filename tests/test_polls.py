@@ -179,3 +179,38 @@ def test_listing_churn_daily(spark):
     assert {(r["exchange"], r["day"]): {k: r[k] for k in ("polls", "added", "removed", "first_listed", "last_listed")}
             for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_landed_churn_and_drift_agree_with_their_sources(spark, data_dir):
+    checked_drift = checked_changes = 0
+    for folder in ("sf0.001", "odd", "sf0.1"):
+        root = os.path.join(data_dir, folder)
+        changes = jobs.listing_changes_job(spark, root).groupBy("exchange", "change").count().collect()
+        by_change = {(r["exchange"], r["change"]): r["count"] for r in changes}
+        churn = jobs.listing_churn_daily_job(spark, root).collect()
+        for ex in {r["exchange"] for r in churn}:
+            rows = [r for r in churn if r["exchange"] == ex]
+            assert sum(r["added"] for r in rows) == by_change.get((ex, P.ADDED), 0)
+            assert sum(r["removed"] for r in rows) == by_change.get((ex, P.REMOVED), 0)
+        counts = {}
+        for r in jobs.snapshot_acceptance_job(spark, root).where("accepted").collect():
+            key = (r["exchange"], r["fetched_at"])
+            counts[key] = counts.get(key, 0) + r["record_count"]
+        polls = {}
+        for ex, at in sorted(counts):
+            polls.setdefault(ex, []).append(at)
+        assert sum(r["polls"] for r in churn) == len(counts)
+        expected = set()
+        for ex, times in polls.items():
+            for before_at, at in zip(times, times[1:]):
+                now, before = counts[(ex, at)], counts[(ex, before_at)]
+                if (before == 0 and now > 0) or (before > 0 and abs(now - before) / before > 0.1):
+                    expected.add((ex, at, before_at, now, before))
+        got = {
+            (r["exchange"], r["fetched_at"], r["previous_fetched_at"], r["records"], r["previous_records"])
+            for r in jobs.snapshot_size_drift_job(spark, root).collect()
+        }
+        assert got == expected
+        checked_drift += len(got)
+        checked_changes += sum(by_change.values())
+    assert checked_drift > 0 and checked_changes > 0
