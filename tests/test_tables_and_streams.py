@@ -22,6 +22,7 @@ from tollgate.schemas import FAILURE_COLUMNS, MESSAGE_SCHEMA, RECORD_FIELDS, VAL
 from tollgate.sinks import tables as T
 from tollgate.sources import messages as SM
 from tollgate.sources import snapshots as SS
+from tollgate.streaming import counts as SC
 from tollgate.streaming import feeder as SF
 from tollgate.streaming import quality as SQ
 
@@ -213,3 +214,28 @@ def test_declaring_tables_again_keeps_and_finds_their_rows(spark, tmp_path):
     assert T.read_table(spark, elsewhere[1], [token]).count() == 2
     empty = T.create_tables(spark, f"t_{uuid.uuid4().hex[:10]}", str(tmp_path / "other"))
     assert [T.read_table(spark, t).count() for t in empty] == [0, 0]
+
+
+def test_running_counts_resume_without_counting_twice(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    first = [json.dumps(GOOD).encode(), b"{", json.dumps({**GOOD, "currency": "usd"}).encode()]
+    second = [json.dumps(GOOD).encode(), b"{}", b"null"]
+    output, checkpoint = str(tmp_path / "counts"), str(tmp_path / "cp")
+
+    def run():
+        stream = SM.stream_messages(spark, source, glob="*.parquet", max_files_per_trigger=1)
+        query = SC.stream_dimension_counts(stream, output, checkpoint, available_now=True)
+        query.awaitTermination()
+        assert query.exception() is None
+        return {r["outcome"]: r["messages"] for r in SC.read_counts(spark, output).collect()}
+
+    def batch(bodies):
+        counted = SC.outcome_counts(_bodies(spark, bodies)).collect()
+        return {r["outcome"]: r["messages"] for r in counted}
+
+    _land(source, first, "part-1")
+    assert run() == batch(first)
+    assert run() == batch(first)
+    _land(source, second, "part-2", first_id=100)
+    assert run() == batch(first + second)
+    assert run() == {"valid": 2, "Parsing": 2, "Validity": 1, "Completeness": 1}
