@@ -239,3 +239,16 @@ def test_running_counts_resume_without_counting_twice(spark, tmp_path):
     _land(source, second, "part-2", first_id=100)
     assert run() == batch(first + second)
     assert run() == {"valid": 2, "Parsing": 2, "Validity": 1, "Completeness": 1}
+
+
+def test_load_without_cache_writes_the_same_rows(spark, odd, tmp_path):
+    messages = SM.read_messages(spark, os.path.join(odd, "messages.parquet"))
+    clock = F.lit(STAMP).cast("timestamp")
+    kept = _tables(spark, tmp_path / "kept")
+    recomputed = _tables(spark, tmp_path / "recomputed")
+    validate_to_tables(messages, *kept, clock=clock)
+    validate_to_tables(messages, *recomputed, clock=clock, cache=False)
+    for a, b, columns in ((kept[0], recomputed[0], VALID_COLUMNS), (kept[1], recomputed[1], FAILURE_COLUMNS)):
+        assert _bag(T.read_table(spark, a), columns) == _bag(T.read_table(spark, b), columns)
+    total = T.read_table(spark, recomputed[0]).count() + T.read_table(spark, recomputed[1]).count()
+    assert total == messages.count()

@@ -62,6 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     validate = commands.add_parser("validate", help="validate landed messages once")
     messages(validate)
     tables(validate)
+    validate.add_argument(
+        "--no-cache", action="store_true",
+        help="parse the feed once per table instead of keeping it for both appends",
+    )
 
     validate_stream = commands.add_parser("validate-stream", help="validate messages as they land")
     messages(validate_stream)
@@ -114,7 +118,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         source = spread(
             SM.read_messages(spark, args.source, args.format, options=_options(args.option))
         )
-        print(validate_to_tables(source, args.valid_table, args.failure_table))
+        print(
+            validate_to_tables(
+                source, args.valid_table, args.failure_table, cache=not args.no_cache
+            )
+        )
     elif args.command == "validate-stream":
         source = SM.stream_messages(
             spark, args.source, args.format, args.glob, args.max_files_per_trigger,

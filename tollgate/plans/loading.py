@@ -19,17 +19,27 @@ from tollgate.plans import quality as Q
 from tollgate.sinks import tables as T
 
 
-def append_routed(rows: DataFrame, valid_table: str, failure_table: str, token: str) -> None:
-    """Write ``table_rows`` output to the two existing tables under ``token``."""
+def append_routed(
+    rows: DataFrame, valid_table: str, failure_table: str, token: str, cache: bool = True
+) -> None:
+    """Write ``table_rows`` output to the two existing tables under ``token``.
+
+    With ``cache`` the rows are kept (in memory, spilling to local disk) for
+    the two appends, so each message is parsed once. Without it each append
+    computes the rows again and keeps its own half: the feed is parsed twice
+    but nothing is held, for one-off loads larger than the executors' disks.
+    Both ways route and stamp every row the same, since the clock is fixed.
+    """
     spark = rows.sparkSession
     T.require_tables(spark, valid_table, failure_table)
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    source = rows.persist(StorageLevel.MEMORY_AND_DISK) if cache else rows
     try:
-        valid, failed = Q.split_table_rows(cached)
+        valid, failed = Q.split_table_rows(source)
         T.write_valid(valid, valid_table, token)
         T.write_failures(failed, failure_table, token)
     finally:
-        cached.unpersist()
+        if cache:
+            source.unpersist()
 
 
 def validate_to_tables(
@@ -39,14 +49,17 @@ def validate_to_tables(
     clock: Column | None = None,
     token: str | None = None,
     rules: RuleSet = LISTING_RULES,
+    cache: bool = True,
 ) -> str:
     """Validate ``messages`` (a ``value`` column of bodies) once and append
     each row to exactly one of the two tables. Both tables must exist; nothing
-    is written when either is missing. Returns the batch token."""
+    is written when either is missing. Returns the batch token. ``cache``:
+    see ``append_routed``."""
     T.require_tables(messages.sparkSession, valid_table, failure_table)
     token = token or T.new_batch_token()
-    routed = evaluate_once(Q.table_rows(Q.assess(messages, clock or Q.run_clock(), rules)))
-    append_routed(routed, valid_table, failure_table, token)
+    stamp = Q.run_clock() if clock is None else clock
+    routed = evaluate_once(Q.table_rows(Q.assess(messages, stamp, rules)))
+    append_routed(routed, valid_table, failure_table, token, cache)
     return token
 
 
