@@ -100,6 +100,27 @@ def test_exchange_quality(spark, data_dir, judged, folder):
     assert sorted(expected, key=repr) == _spark_rows(got, ["exchange", "messages", "valid", "failures", "parsing"])
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_exchange_quality_daily(spark, data_dir, judged, folder):
+    frame = judged[folder].copy()
+    frame["code"] = frame["exchange"].map(lambda e: None if e is None else e.strip().upper())
+    frame["day"] = frame["publish_time"].dt.date
+    expected = []
+    for (code, day), group in frame.groupby(["code", "day"], dropna=False):
+        valid = int((group["outcome"] == "valid").sum())
+        parsing = int((group["outcome"] == "Parsing").sum())
+        code = None if pd.isna(code) else code
+        failures = len(group) - valid
+        expected.append((code, day, len(group), valid, failures, parsing, failures / len(group)))
+    root = os.path.join(data_dir, folder)
+    got = jobs.exchange_quality_daily_job(spark, root)
+    columns = ["exchange", "day", "messages", "valid", "failures", "parsing", "failure_rate"]
+    assert sorted(expected, key=repr) == _spark_rows(got, columns)
+    overall = {r["exchange"]: r for r in jobs.exchange_quality_job(spark, root).collect()}
+    for r in got.collect():
+        assert r["name"] == overall[r["exchange"]]["name"]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize(
     "field, job", [("type", jobs.quality_by_listing_type_job), ("currency", jobs.valid_share_by_currency_job)]

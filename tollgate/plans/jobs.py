@@ -366,6 +366,10 @@ def exchange_quality_job(spark: SparkSession, root: str) -> DataFrame:
     return R.exchange_quality(assessed_messages(spark, root), exchanges(spark, root))
 
 
+def exchange_quality_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.exchange_quality_daily(assessed_messages(spark, root), exchanges(spark, root))
+
+
 def valid_share_by_currency_job(spark: SparkSession, root: str) -> DataFrame:
     return R.quality_by_currency(assessed_messages(spark, root))
 

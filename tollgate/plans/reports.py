@@ -98,10 +98,27 @@ def failure_counts_hourly(assessed: DataFrame) -> DataFrame:
 
 def exchange_quality(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Volume and failure rate per exchange attribute, trimmed and upper-cased
-    so ``us`` and `` US `` count as ``US``. The exchange names are joined to
-    the aggregate, which has one row per exchange code."""
-    code = exchange_group(F.col("exchange"))
-    per_exchange = settled(assessed, ["exchange", "outcome"]).groupBy(code.alias("exchange")).agg(
+    so ``us`` and `` US `` count as ``US``."""
+    return _quality_per_exchange(assessed, exchanges)
+
+
+def exchange_quality_daily(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """``exchange_quality`` per exchange group and UTC publish day: the trend
+    of each exchange's failure rate."""
+    return _quality_per_exchange(assessed, exchanges, day=True)
+
+
+def _quality_per_exchange(assessed: DataFrame, exchanges: DataFrame, day: bool = False) -> DataFrame:
+    """Messages, valid, failures, parsing failures and failure rate per
+    exchange group (and UTC publish day when ``day``). The exchange names are
+    joined to the aggregate, which has one row per group, so the join's size
+    is bounded by the groups, not by the feed."""
+    keys = [exchange_group(F.col("exchange")).alias("exchange")]
+    columns = ["exchange", "outcome"]
+    if day:
+        keys.append(utc_day(F.col("publish_time")).alias("day"))
+        columns.append("publish_time")
+    per_exchange = settled(assessed, columns).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("messages"),
         *outcome_counts(("valid", "parsing")),
     )
@@ -112,6 +129,7 @@ def exchange_quality(assessed: DataFrame, exchanges: DataFrame) -> DataFrame:
     failures = F.col("messages") - F.col("valid")
     return joined.select(
         "exchange",
+        *(["day"] if day else []),
         "name",
         "messages",
         "valid",
