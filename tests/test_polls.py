@@ -35,10 +35,19 @@ POLLS = [
 ]
 
 
-def _snapshots(spark):
+# One exchange polled every seven hours over several UTC days, its symbols
+# coming and going by a fixed rule (the k-th symbol stays away k + 1 polls
+# at a time), with a rejected poll that is no poll.
+FLAPPING = [
+    ("X", 7 * i, 200, _body(*[s for k, s in enumerate("abcdef") if (i // (k + 1)) % 3 != 0]))
+    for i in range(24)
+] + [("X", 71, 503, _body("a"))]
+
+
+def _snapshots(spark, polls=POLLS):
     rows = [
         (i, ex, T0 + timedelta(hours=h), status, body)
-        for i, (ex, h, status, body) in enumerate(POLLS)
+        for i, (ex, h, status, body) in enumerate(polls)
     ]
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
@@ -56,10 +65,10 @@ def _naive(dt):
     return dt.replace(tzinfo=None)
 
 
-def _plain_polls():
+def _plain_polls(polls=POLLS):
     """exchange -> sorted [(time, set of symbols)] of accepted polls."""
     by_exchange = {}
-    for ex, h, status, body in POLLS:
+    for ex, h, status, body in polls:
         if status is None or body is None or status >= 400:
             continue
         try:
@@ -85,6 +94,37 @@ def test_listing_changes(spark):
     assert {(r["exchange"], r["fetched_at"], r["symbol"], r["change"]) for r in got} == expected
 
 
+def _plain_flaps(polls, within):
+    """(exchange, symbol, removed_at, relisted_at, polls_absent) of every
+    symbol listed again at most ``within`` polls after it was removed."""
+    flaps = set()
+    for ex, seq in polls.items():
+        for i in range(1, len(seq)):
+            for symbol in seq[i][1] - seq[i - 1][1]:
+                earlier = [j for j in range(i) if symbol in seq[j][1]]
+                if earlier and i - earlier[-1] - 1 <= within:
+                    j = earlier[-1]
+                    flaps.add((ex, symbol, _naive(seq[j + 1][0]), _naive(seq[i][0]), i - j - 1))
+    return flaps
+
+
+def test_symbol_flapping(spark):
+    for polls in (POLLS, FLAPPING):
+        plain = _plain_polls(polls)
+        frame = _snapshots(spark, polls)
+        ordinals = {(r["exchange"], r["fetched_at"]): r["ordinal"] for r in P.poll_listings(frame).collect()}
+        assert ordinals == {
+            (ex, _naive(at)): n for ex, seq in plain.items() for n, (at, _) in enumerate(seq, start=1)
+        }
+        for within in (1, 2, 3, 30):
+            expected = _plain_flaps(plain, within)
+            got = P.symbol_flapping(frame, within).collect()
+            assert len(got) == len(expected)
+            assert {tuple(r) for r in got} == expected
+    assert len(_plain_flaps(_plain_polls(FLAPPING), 1)) > 0
+    assert _plain_flaps(_plain_polls(FLAPPING), 1) != _plain_flaps(_plain_polls(FLAPPING), 3)
+
+
 def test_poll_coverage(spark):
     polls = _plain_polls()
     got = {r["exchange_code"]: r for r in P.poll_coverage(_snapshots(spark), _exchanges(spark)).collect()}

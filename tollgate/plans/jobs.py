@@ -437,5 +437,9 @@ def listing_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return P.listing_changes(snapshots(spark, root))
 
 
+def symbol_flapping_job(spark: SparkSession, root: str) -> DataFrame:
+    return P.symbol_flapping(snapshots(spark, root))
+
+
 def snapshot_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return P.snapshot_quality_summary(snapshots(spark, root))

@@ -26,7 +26,9 @@ REMOVED = "removed"
 
 def neighbours(points: DataFrame, key: str, ts: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev_ts`` and ``next_ts``: the neighbouring ``ts`` values of the
-    same key in time order (NULL at the ends).
+    same key in time order (NULL at the ends), and ``ordinal``, the 1-based
+    position of the row in that order: its place within its day plus the rows
+    of the key's earlier days, summed over the small per-day rows.
 
     Without ``carry`` the distinct (``key``, ``ts``) rows of ``points`` are
     ordered. With ``carry``, ``points`` must already be unique on (``key``,
@@ -44,18 +46,23 @@ def neighbours(points: DataFrame, key: str, ts: str, carry: tuple[str, ...] = ()
         {
             "_prev": F.lag(ts).over(in_day),
             "_next": F.lead(ts).over(in_day),
+            "_n": F.row_number().over(in_day),
             **{f"_prev_{c}": F.lag(c).over(in_day) for c in carry},
         }
     )
     days = dated.groupBy(key, day).agg(
-        F.min(ts).alias("_first"), F.max(F.struct(ts, *carry)).alias("_last")
+        F.min(ts).alias("_first"),
+        F.max(F.struct(ts, *carry)).alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
     )
     across = Window.partitionBy(key).orderBy(day)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     linked = days.select(
         key,
         day,
         F.lag("_last").over(across).alias("_prev_day_last"),
         F.lead("_first").over(across).alias("_next_day_first"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
     # A null-safe join infers no NOT NULL filters, which would otherwise be
     # pushed into one branch only and keep the two from sharing a shuffle.
@@ -72,6 +79,7 @@ def neighbours(points: DataFrame, key: str, ts: str, carry: tuple[str, ...] = ()
         *carry,
         F.coalesce(F.col("_prev"), F.col(f"_prev_day_last.{ts}")).alias("prev_ts"),
         F.coalesce(F.col("_next"), F.col("_next_day_first")).alias("next_ts"),
+        (F.col("_before") + F.col("_n")).cast("bigint").alias("ordinal"),
         *[
             F.when(in_day_prev, F.col(f"_prev_{c}"))
             .otherwise(F.col(f"_prev_day_last.{c}"))
@@ -195,8 +203,9 @@ def snapshot_size_drift(snapshots: DataFrame, threshold: float = 0.1) -> DataFra
 def poll_listings(snapshots: DataFrame) -> DataFrame:
     """One row per accepted poll of an exchange (responses with equal
     ``fetched_at`` form one poll): ``listing``, the set of its non-NULL
-    symbol texts (object elements only), and ``prev_ts`` and ``prev_listing``
-    of the previous accepted poll (NULL for the first).
+    symbol texts (object elements only), ``ordinal``, the poll's 1-based
+    position among the exchange's accepted polls, and ``prev_ts`` and
+    ``prev_listing`` of the previous accepted poll (NULL for the first).
 
     Each response is reduced to its symbol set where it was parsed, and the
     responses of one poll are merged into one row: a listing is never larger
@@ -217,14 +226,20 @@ def poll_listings(snapshots: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("_symbols"))).alias("listing")
     )
     linked = neighbours(per_poll, "exchange", "fetched_at", carry=("listing",))
-    return linked.select(*keep, "listing", "prev_ts", "prev_listing")
+    return linked.select(*keep, "ordinal", "listing", "prev_ts", "prev_listing")
 
 
 def listing_changes(snapshots: DataFrame) -> DataFrame:
     """Symbols added or removed between consecutive accepted polls of an
     exchange: the two set differences of each poll's listing and the
     previous one (see ``poll_listings``); the first poll gives no rows."""
-    linked = poll_listings(snapshots).where(F.col("prev_ts").isNotNull())
+    return changes_of(poll_listings(snapshots)).select("exchange", "fetched_at", "symbol", "change")
+
+
+def changes_of(listings: DataFrame) -> DataFrame:
+    """The added and removed symbols of each row of ``poll_listings`` that
+    has a previous poll, one row each, with the poll's columns."""
+    linked = listings.where(F.col("prev_ts").isNotNull())
 
     def tagged(values, change: str):
         return F.transform(
@@ -235,7 +250,39 @@ def listing_changes(snapshots: DataFrame) -> DataFrame:
         tagged(F.array_except("listing", "prev_listing"), ADDED),
         tagged(F.array_except("prev_listing", "listing"), REMOVED),
     )
-    return linked.select("exchange", "fetched_at", F.inline(changes))
+    return linked.select("exchange", "fetched_at", "ordinal", F.inline(changes))
+
+
+def symbol_flapping(snapshots: DataFrame, within: int = 3) -> DataFrame:
+    """Symbols that an exchange's polls remove and list again within
+    ``within`` accepted polls, a sign of unstable upstream listings: one row
+    per return, with the poll that removed the symbol, the poll that listed it
+    again and ``polls_absent``, how many accepted polls lacked it.
+
+    A symbol's changes at one exchange alternate between removed and added,
+    so a return is an added change whose previous change is a removal. The
+    changes of each (exchange, symbol) are put in time order by
+    ``neighbours``, a day at a time, so a symbol that flaps at every poll
+    costs no task more than one day of its changes; no changes are paired
+    beyond each one's predecessor.
+    """
+    changes = changes_of(poll_listings(snapshots))
+    keyed = changes.select(
+        F.struct("exchange", "symbol").alias("_key"), "fetched_at", "change",
+        F.col("ordinal").alias("poll"),
+    )
+    linked = neighbours(keyed, "_key", "fetched_at", carry=("change", "poll"))
+    absent = F.col("poll") - F.col("prev_poll")
+    returns = linked.where(
+        (F.col("change") == ADDED) & (F.col("prev_change") == REMOVED) & (absent <= F.lit(within))
+    )
+    return returns.select(
+        F.col("_key.exchange").alias("exchange"),
+        F.col("_key.symbol").alias("symbol"),
+        F.col("prev_ts").alias("removed_at"),
+        F.col("fetched_at").alias("relisted_at"),
+        absent.cast("bigint").alias("polls_absent"),
+    )
 
 
 def listing_churn_daily(snapshots: DataFrame) -> DataFrame:
