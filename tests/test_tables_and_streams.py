@@ -216,7 +216,8 @@ def test_declaring_tables_again_keeps_and_finds_their_rows(spark, tmp_path):
     assert [T.read_table(spark, t).count() for t in empty] == [0, 0]
 
 
-def test_running_counts_resume_without_counting_twice(spark, tmp_path):
+@pytest.mark.parametrize("spread_to", [None, 4])
+def test_running_counts_resume_without_counting_twice(spark, tmp_path, spread_to):
     source = str(tmp_path / "landing")
     first = [json.dumps(GOOD).encode(), b"{", json.dumps({**GOOD, "currency": "usd"}).encode()]
     second = [json.dumps(GOOD).encode(), b"{}", b"null"]
@@ -224,7 +225,9 @@ def test_running_counts_resume_without_counting_twice(spark, tmp_path):
 
     def run():
         stream = SM.stream_messages(spark, source, glob="*.parquet", max_files_per_trigger=1)
-        query = SC.stream_dimension_counts(stream, output, checkpoint, available_now=True)
+        query = SC.stream_dimension_counts(
+            stream, output, checkpoint, available_now=True, spread_to=spread_to
+        )
         query.awaitTermination()
         assert query.exception() is None
         return {r["outcome"]: r["messages"] for r in SC.read_counts(spark, output).collect()}

@@ -344,8 +344,10 @@ def stream_dimension_counts_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_dimension_counts")
     output = os.path.join(work, "counts")
     stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    # The feed lands as one file, a micro-batch of one partition.
     query = SC.stream_dimension_counts(
-        stream, output, os.path.join(work, "checkpoint"), available_now=True
+        stream, output, os.path.join(work, "checkpoint"), available_now=True,
+        spread_to=spark.sparkContext.defaultParallelism,
     )
     _run(query)
     return SC.read_counts(spark, output)

@@ -4,6 +4,11 @@ A streaming aggregation keeps one count per outcome in the checkpointed state
 store; each trigger adds its micro-batch (pre-aggregated in every task before
 the shuffle) and rewrites the whole, small result, so the output always holds
 the counts over everything read so far and a restart never counts a row twice.
+
+The parse runs inside the streaming plan, ahead of the stateful aggregation,
+so a micro-batch of one landed file would be parsed by one task; ``spread_to``
+round-robins the raw rows of every micro-batch over that many partitions
+first. Leave it unset for a feed whose batches already span many files.
 """
 
 from __future__ import annotations
@@ -36,9 +41,13 @@ def stream_dimension_counts(
     checkpoint: str,
     trigger: str | None = None,
     available_now: bool = False,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keep ``outcome_counts`` of the stream ``source`` up to date in the
-    Parquet folder ``output``, rewritten after every trigger."""
+    Parquet folder ``output``, rewritten after every trigger; ``spread_to``
+    spreads each micro-batch over that many partitions before parsing."""
+    if spread_to:
+        source = source.repartition(spread_to)
     writer = (
         outcome_counts(source)
         .writeStream.outputMode("complete")
