@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import bpe, exact_dedup, hilbert, licenses, simhash
+from tollgate.llm import bpe, decontamination, exact_dedup, hilbert, licenses, quality, simhash, toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,38 @@ def shard_job(spark: SparkSession, folder: str) -> DataFrame:
     placed = hilbert.assign_shards(read_table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def leaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place and edits."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+#: A row counts as predicted 1 from this score on.
+DECISION = 0.3
+
+
+def _fold(parts: int):
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """Learns from three quarters of the labelled documents; the rest is held out."""
+    return toxicity.fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(4) != 2)
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of toxicity of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.with_toxicity(docs, toxicity_model(spark, folder), "score")
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of good quality of every document; a fifth of the labels is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit(docs, read_table(spark, folder, "labels"), _fold(5) != 0)
+    scored = quality.with_quality(docs, model, "score")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= DECISION).cast("int").alias("predicted"))

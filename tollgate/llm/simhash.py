@@ -29,6 +29,9 @@ from tollgate.llm.common import bound_batches, components, settle, text_of
 MAX_BITS = 4
 SHINGLE = 4
 
+#: Rows of a key from which on its fingerprints are no longer compared pair by pair.
+CROWD = 256
+
 #: Generator polynomial of the [23,12] Golay code, and the segments of a
 #: fingerprint as (lowest bit, width).
 _GENERATOR = 0b110001110101
@@ -137,32 +140,36 @@ def _distance(a: str, b: str) -> Column:
 def link_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """``node`` and ``root`` for every distinct fingerprint that has a link.
 
-    A key shared by many fingerprints never yields all their pairs. First every
-    fingerprint is compared with one representative of each of its keys, and
-    the links found are contracted. What remains to be found runs between
-    different components, so within a key only the fingerprints outside its
-    most frequent component are compared with the rest.
+    Within most keys, all rows of one side are compared with all of the other.
+    A key that more than ``CROWD`` rows share never yields all its pairs: each
+    of its fingerprints is compared with one representative, the links found so
+    far are contracted, and as the rest runs between different components, only
+    the fingerprints outside the key's most frequent component are compared
+    with all others.
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"the keys cover up to {MAX_BITS} differing bits")
     keyed = settle(_with_keys(prints.distinct()), "fingerprint-keys")
-    first = keyed.groupBy("key").agg(F.min("print").alias("b"), F.max("print").alias("last")).where("b <> last")
-    near = _distance("a", "b") <= max_bits
-    stars = keyed.withColumnRenamed("print", "a").join(first.select("key", "b"), "key").where(near).where("a <> b")
-    stars = settle(stars.select("a", "b").distinct(), "fingerprint-links")
-    linked = components(stars)
-    shared = keyed.join(first.select("key"), "key", "left_semi").join(
-        linked, F.col("print") == F.col("node"), "left").select(
-        "key", "side", "print", F.coalesce("root", "print").alias("root"))
-    main = (shared.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+    crowds = settle(keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("print").alias("b"))
+                    .where(F.col("n") > CROWD).select("key", "b"), "fingerprint-crowds")
+    near = (_distance("a", "b") <= max_bits) & (F.col("a") != F.col("b"))
+    few = keyed.join(crowds, "key", "left_anti")
+    links = few.where("side = 0").select("key", F.col("print").alias("a")).join(
+        few.where("side = 1").select("key", F.col("print").alias("b")), "key").where(near).select("a", "b")
+    if crowds.isEmpty():
+        return components(links)
+    many = keyed.withColumnRenamed("print", "a").join(crowds, "key")
+    links = settle(links.union(many.where(near).select("a", "b")).distinct(), "fingerprint-links")
+    many = many.select("key", "side", "a").join(components(links), F.col("a") == F.col("node"), "left").select(
+        "key", "side", "a", F.coalesce("root", "a").alias("root"))
+    main = (many.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max(F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
             .where("roots > 1").select("key", F.col("main.root").alias("main")))
-    shared = settle(shared.join(main, "key"), "fingerprint-rest")
-    outside = shared.where("root <> main").select("key", F.col("side").alias("s"), F.col("print").alias("a"),
-                                                  F.col("root").alias("other"))
-    across = outside.join(shared.withColumnRenamed("print", "b"), "key").where(
+    many = settle(many.join(main, "key"), "fingerprint-rest")
+    outside = many.where("root <> main").select("key", "a", F.col("side").alias("s"), F.col("root").alias("other"))
+    across = outside.join(many.withColumnRenamed("a", "b"), "key").where(
         near & (F.col("s") != F.col("side")) & (F.col("other") != F.col("root")))
-    return components(stars.union(across.select("a", "b").distinct()))
+    return components(links.union(across.select("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
