@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import bpe, decontamination, exact_dedup, hilbert, licenses, quality, simhash, toxicity
+from tollgate.llm import bpe, decontamination, exact_dedup, hilbert, licenses, quality, repeats, simhash, toxicity, warc
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,15 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.with_quality(docs, model, "score")
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= DECISION).cast("int").alias("predicted"))
+
+
+def archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from normalised WARC archives."""
+    archives = warc.archive_pages(spark, read_table(spark, folder, "pages"))
+    return warc.read_archives(archives, payloads=False).drop("payload", "url")
+
+
+def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its long repeated passages."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
