@@ -29,12 +29,12 @@ from tollgate.llm.common import bound_batches, settle, text_of
 
 #: Bytes that a repeated string has at least, and bytes of an anchor.
 LENGTH = 400
-ANCHOR = 64
+ANCHOR = 128
 #: Stretches that one anchor may bring into a task. Those of a more frequent
 #: anchor are cut into shorter ones with longer common parts until they fit.
 CROWD = 4096
 #: Text under one index, and places of a document looked at together.
-_INDEXED = 1 << 21
+_INDEXED = 1 << 17
 _SECTION = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
