@@ -122,7 +122,7 @@ def train(sample: list[tuple[bytes, int]], size: int = 8192) -> ToxicityModel:
     counts = [Counter(), Counter()]
     for group, count in zip(learn, counts):
         for text in group:
-            count.update({p for w in set(windows_of(text)) for p in _pieces(b" " + w + b" ")})
+            count.update([p for w in windows_of(text) for p in _pieces(b" " + w + b" ")])
     least = max(2, len(learn[0]) // 70)
     rate = len(learn[0]) / len(learn[1])
     telling = {p: n for p, n in counts[0].items() if n > 2 and n > 20 * rate * (counts[1][p] + 0.5)}
