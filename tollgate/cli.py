@@ -63,8 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     messages(validate)
     tables(validate)
     validate.add_argument(
-        "--no-cache", action="store_true",
-        help="parse the feed once per table instead of keeping it for both appends",
+        "--cache", action="store_true",
+        help="keep the parsed feed for both appends instead of parsing it once per table",
     )
 
     validate_stream = commands.add_parser("validate-stream", help="validate messages as they land")
@@ -74,9 +74,13 @@ def _parser() -> argparse.ArgumentParser:
 
     def feeder(p):
         p.add_argument("--snapshots", required=True, help="landed poll responses")
-        p.add_argument("--sink", required=True, help="message sink folder")
+        p.add_argument("--sink", help="message sink folder (not for kafka)")
         p.add_argument("--counts", required=True, help="folder for per-response counts")
-        p.add_argument("--format", default="parquet", choices=("parquet", "text"))
+        p.add_argument("--format", default="parquet", choices=("parquet", "text", "kafka"))
+        p.add_argument(
+            "--option", action="append", default=[], metavar="KEY=VALUE",
+            help="writer option, e.g. topic=listings for kafka; never logged",
+        )
 
     feed = commands.add_parser("feed", help="publish the records of landed responses once")
     feeder(feed)
@@ -100,7 +104,7 @@ def _options(pairs: list[str]) -> dict[str, str]:
     for pair in pairs:
         key, sep, value = pair.partition("=")
         if not sep or not key:
-            raise SystemExit(f"--option takes KEY=VALUE, got {pair!r}")
+            raise SystemExit(f"--option takes KEY=VALUE, got one without a key or \"=\"")
         options[key] = value
     return options
 
@@ -110,6 +114,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command in ("validate", "validate-stream") and not args.source and args.format != "kafka":
         parser.error(f"--source is required for the {args.format} format")
+    if args.command in ("feed", "feed-stream") and not args.sink and args.format != "kafka":
+        parser.error(f"--sink is required for the {args.format} format")
     spark = configure(SparkSession.builder.getOrCreate())
     if args.command == "create-tables":
         valid, failure = T.create_tables(spark, args.database, args.location)
@@ -120,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
         print(
             validate_to_tables(
-                source, args.valid_table, args.failure_table, cache=not args.no_cache
+                source, args.valid_table, args.failure_table, cache=args.cache
             )
         )
     elif args.command == "validate-stream":
@@ -137,13 +143,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.command == "feed":
         responses = spread(SS.scan_snapshots(spark, args.snapshots, args.exchange))
         token = T.new_batch_token()
-        publish_feed(responses, args.sink, args.counts, token, args.format)
+        publish_feed(responses, args.sink, args.counts, token, args.format, _options(args.option))
         print(token)
     elif args.command == "feed-stream":
         source = SS.stream_snapshots(spark, args.snapshots, args.glob, args.max_files_per_trigger)
         _finish(
             SF.feeder_stream(
                 source, args.sink, args.counts, args.checkpoint,
-                args.trigger, args.available_now, args.format,
+                args.trigger, args.available_now, args.format, _options(args.option),
             )
         )

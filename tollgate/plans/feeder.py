@@ -69,10 +69,11 @@ def publish_feed(
 ) -> None:
     """Publish the messages of ``snapshots`` and write the per-response counts.
 
-    For the ``parquet`` sink the messages land in ``<sink>/_batch=<token>``
-    with their ``snapshot_id``, ``exchange`` and ``position`` attributes; the
-    counts land in ``<counts_path>/_batch=<token>``. Rewriting a token
-    replaces its folders. A failed write fails the job.
+    File sinks get the messages in ``<sink>/_batch=<token>``, ``parquet`` with
+    their ``snapshot_id``, ``exchange`` and ``position`` attributes; the counts
+    land in ``<counts_path>/_batch=<token>``. Rewriting a token replaces its
+    folders. A topic (``kafka``, without ``sink``) only ever grows, so a batch
+    that is published again is delivered again. A failed write fails the job.
     """
     columns = ["snapshot_id", "exchange", "fetched_at"]
     accepted = S.accepted_snapshots(snapshots, columns).persist(StorageLevel.MEMORY_AND_DISK)
@@ -80,13 +81,12 @@ def publish_feed(
         counts = accepted.select("snapshot_id", "exchange", "record_count")
         counts.write.mode("overwrite").parquet(_batch_path(counts_path, token))
         published = S.encode_elements(S.explode_elements(accepted, columns))
-        if fmt == "parquet":
-            target = _batch_path(sink, token)
-            bus.publish_messages(
-                published, target, fmt, MESSAGE_ATTRIBUTES, options, mode="overwrite"
-            )
-        else:
+        if fmt == "kafka":
             bus.publish_messages(published, sink, fmt, (), options)
+        else:
+            attributes = MESSAGE_ATTRIBUTES if fmt == "parquet" else ()
+            target = _batch_path(sink, token)
+            bus.publish_messages(published, target, fmt, attributes, options, mode="overwrite")
     finally:
         accepted.unpersist()
 

@@ -263,8 +263,13 @@ def feeder_batch_job(spark: SparkSession, root: str) -> DataFrame:
 # Streams over the landed tables, each run until everything available is read.
 
 
-def _stream_source_dir(root: str) -> str:
-    return root
+def _stream_source(root: str, table: str) -> str:
+    """The path of a landed table for a stream, be it one file or a folder of part files.
+
+    A stream source must be a folder or a pattern; the braces make a pattern
+    that matches the table's name alone.
+    """
+    return os.path.join(root, f"{{{table}}}")
 
 
 def _run(query) -> None:
@@ -278,7 +283,7 @@ def read_messages_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the feed into a folder (exactly once per checkpoint); read it back."""
     configure(spark)
     work = new_work_dir(spark, "read_messages")
-    stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    stream = SM.stream_messages(spark, _stream_source(root, MESSAGES))
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
@@ -293,7 +298,7 @@ def stream_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed responses into a folder; read it back."""
     configure(spark)
     work = new_work_dir(spark, "stream_snapshots")
-    stream = SS.stream_snapshots(spark, _stream_source_dir(root), glob=SNAPSHOTS)
+    stream = SS.stream_snapshots(spark, _stream_source(root, SNAPSHOTS))
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
@@ -308,7 +313,7 @@ def run_quality_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate the feed as a stream into fresh tables; the rows they gained."""
     configure(spark)
     valid, failure, work = fresh_tables(spark, "run_quality_stream")
-    stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    stream = SM.stream_messages(spark, _stream_source(root, MESSAGES))
     query = SQ.run_quality_stream(
         stream, valid, failure, os.path.join(work, "checkpoint"), available_now=True
     )
@@ -319,7 +324,7 @@ def run_quality_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def snapshots_to_tables_stream_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     valid, failure, work = fresh_tables(spark, "snapshots_to_tables_stream")
-    stream = SS.stream_snapshots(spark, _stream_source_dir(root), glob=SNAPSHOTS)
+    stream = SS.stream_snapshots(spark, _stream_source(root, SNAPSHOTS))
     query = SQ.snapshots_to_tables_stream(
         stream, valid, failure, os.path.join(work, "checkpoint"), available_now=True
     )
@@ -331,7 +336,7 @@ def feeder_stream_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     work = new_work_dir(spark, "feeder_stream")
     sink, counts = os.path.join(work, "messages"), os.path.join(work, "counts")
-    stream = SS.stream_snapshots(spark, _stream_source_dir(root), glob=SNAPSHOTS)
+    stream = SS.stream_snapshots(spark, _stream_source(root, SNAPSHOTS))
     query = SF.feeder_stream(
         stream, sink, counts, os.path.join(work, "checkpoint"), available_now=True
     )
@@ -343,7 +348,7 @@ def stream_dimension_counts_job(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     work = new_work_dir(spark, "stream_dimension_counts")
     output = os.path.join(work, "counts")
-    stream = SM.stream_messages(spark, _stream_source_dir(root), glob=MESSAGES)
+    stream = SM.stream_messages(spark, _stream_source(root, MESSAGES))
     # The feed lands as one file, a micro-batch of one partition.
     query = SC.stream_dimension_counts(
         stream, output, os.path.join(work, "checkpoint"), available_now=True,

@@ -1,7 +1,7 @@
 """Appending validated messages to the valid and failure tables.
 
-One assessed, routed frame feeds both writes. It is persisted for the two
-appends so each message is parsed and checked once, and each write owns one
+One assessed, routed frame feeds both writes. Micro-batches persist it for the
+two appends, so each message is parsed once. Each write owns one
 ``_batch`` partition, so writing the same batch again (after a crash between
 the two appends, or a replayed micro-batch) replaces its rows instead of
 adding copies.
@@ -49,12 +49,13 @@ def validate_to_tables(
     clock: Column | None = None,
     token: str | None = None,
     rules: RuleSet = LISTING_RULES,
-    cache: bool = True,
+    cache: bool = False,
 ) -> str:
     """Validate ``messages`` (a ``value`` column of bodies) once and append
     each row to exactly one of the two tables. Both tables must exist; nothing
-    is written when either is missing. Returns the batch token. ``cache``:
-    see ``append_routed``."""
+    is written when either is missing. Returns the batch token. By default
+    nothing is kept between the two appends, so a load may be larger than the
+    executors' disks; ``cache``: see ``append_routed``."""
     T.require_tables(messages.sparkSession, valid_table, failure_table)
     token = token or T.new_batch_token()
     stamp = Q.run_clock() if clock is None else clock

@@ -178,7 +178,7 @@ def snapshot_size_drift(snapshots: DataFrame, threshold: float = 0.1) -> DataFra
     one row per poll, and the ordering carries each poll's count along, so no
     poll is looked up again.
     """
-    judged = acceptance(snapshots).where(F.col("accepted"))
+    judged = S.accepted_snapshots(snapshots, ["exchange", "fetched_at"])
     per_poll = judged.groupBy("exchange", "fetched_at").agg(
         F.sum("record_count").cast("bigint").alias("records")
     )

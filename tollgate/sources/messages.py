@@ -40,7 +40,8 @@ def _shape(df: DataFrame, fmt: str) -> DataFrame:
         )
     if fmt == "kafka":
         return df.select(
-            F.col("offset").cast("bigint").alias("message_id"),
+            # Offsets repeat in every partition of a topic.
+            (F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")).alias("message_id"),
             F.col("timestamp").cast("timestamp").alias("publish_time"),
             F.lit(None).cast("string").alias("exchange"),
             F.col("value").cast("binary").alias("value"),
