@@ -44,7 +44,9 @@ def mark_copies(docs: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     repeated = tested.where("maybe")
-    marked = repeated.join(_keepers(repeated), "text_sha256").select(
+    # Written first, so that the join deals out its rows anew and a large group can be split.
+    keepers = settle(_keepers(repeated), "kept-copies")
+    marked = repeated.join(keepers, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return single.unionByName(marked)
 
@@ -63,7 +65,7 @@ def drop_copies(docs: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
         "text-digests",
     )
     words = _repeated_slots(digests, slots)
-    keepers = _keepers(_test(digests, words, slots).where("maybe"))
+    keepers = settle(_keepers(_test(digests, words, slots).where("maybe")), "kept-copies")
     tested = _test(rows, words, slots)
     kept = tested.where("maybe").join(
         keepers.select(F.col("text_sha256").alias("group"), "keep_id"),
