@@ -11,6 +11,7 @@ equals that of applying the merges in order.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -51,10 +52,13 @@ class WordBPE:
         self.letters = {b: c for b, c in _byte_letters().items()}
         inner = lambda t: t[: -len(self.suffix)] + _END if t.endswith(self.suffix) and t != self.suffix else t
         self.automaton = ahocorasick.Automaton()
-        self.length = {}
-        for token, i in vocab.items():
-            self.automaton.add_word(inner(token), i)
-            self.length[i] = len(inner(token))
+        known = {inner(token): i for token, i in vocab.items()}
+        # Of each token, its length and the longest token that it starts with.
+        self.length, self.shorter = [0] * (max(vocab.values()) + 1), [-1] * (max(vocab.values()) + 1)
+        for token, i in known.items():
+            self.automaton.add_word(token, (i, len(token)))
+            self.length[i] = len(token)
+            self.shorter[i] = next((known[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in known), -1)
         self.automaton.make_automaton()
         # Merges in order of rank: what each pair makes, and what each token was made of.
         self.rank, self.halves = {}, {}
@@ -103,34 +107,37 @@ class WordBPE:
 
     def encode_word(self, letters: str) -> list[int]:
         """Token ids of one word, given as byte letters with the end mark."""
-        size = len(letters)
-        starting: list[list[int]] = [[] for _ in range(size)]
-        for end, i in self.automaton.iter(letters):
-            starting[end + 1 - self.length[i]].append(i)  # a place's shorter tokens come first
+        size, length, shorter, known = len(letters), self.length, self.shorter, self._apart
+        longest = [-1] * (size + 1)
+        for end, (i, n) in self.automaton.iter(letters):
+            longest[end + 1 - n] = i  # a place's shorter tokens come first
         dead = bytearray(size + 1)
         tokens: list[int] = []
-        choices = [list(starting[0])]
-        place = 0
+        place, last, i = 0, -1, longest[0]
         while place < size:
-            while choices[-1]:
-                i = choices[-1].pop()
-                after = place + self.length[i]
-                if not dead[after] and (not tokens or self.stay_apart(tokens[-1], i)):
-                    tokens.append(i)
-                    place = after
-                    choices.append(list(starting[place]) if place < size else [])
-                    break
-            else:
-                if not tokens:
-                    raise ValueError("the vocabulary lacks a single byte")
+            while i >= 0:
+                after = place + length[i]
+                if not dead[after]:
+                    apart = last < 0 or known.get((last, i))
+                    if apart or apart is None and self.stay_apart(last, i):
+                        break
+                i = shorter[i]
+            if i >= 0:
+                tokens.append(i)
+                place, last, i = after, i, longest[after]
+            elif tokens:
                 dead[place] = 1
-                choices.pop()
-                place -= self.length[tokens.pop()]
+                undone = tokens.pop()
+                place -= length[undone]
+                last, i = tokens[-1] if tokens else -1, shorter[undone]
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
         return tokens
 
     def _ids_of(self, word: str) -> bytes:
         letters = "".join(map(self.letters.__getitem__, word.encode())) + _END
-        ids = np.array(self.encode_word(letters), dtype="<u4").tobytes()
+        tokens = self.encode_word(letters)
+        ids = struct.pack(f"<{len(tokens)}I", *tokens)
         if len(self.words) >= _REMEMBERED:
             self.words.clear()
         if len(word) < 64:
