@@ -47,6 +47,11 @@ def _missing_column(name: str) -> str:
     return f"_missing_{name}"
 
 
+def missing(name: str) -> Column:
+    """Whether an annotated record lacks field ``name``, which some rule checks."""
+    return F.col(_missing_column(name))
+
+
 def _details_column(dimension: str) -> str:
     return f"_details_{dimension}"
 

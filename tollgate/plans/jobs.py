@@ -24,9 +24,12 @@ from tollgate.operators import validate as V
 from tollgate.operators.messages import evaluate_once
 from tollgate.operators.partitioning import spread
 from tollgate.plans import feeder as FD
+from tollgate.plans import history as H
 from tollgate.plans import polls as P
 from tollgate.plans import quality as Q
+from tollgate.plans import replay as RP
 from tollgate.plans import reports as R
+from tollgate.plans import tracing as TR
 from tollgate.plans.loading import append_routed, gained_rows, validate_to_tables
 from tollgate.schemas import FAILURE_COLUMNS, VALID_COLUMNS
 from tollgate.session import configure, new_work_dir
@@ -41,6 +44,7 @@ from tollgate.streaming import quality as SQ
 MESSAGES = "messages.parquet"
 SNAPSHOTS = "snapshots.parquet"
 EXCHANGES = "exchanges.parquet"
+TRACED_MESSAGES = "traced_messages.parquet"
 
 # The processing stamp of the message jobs, whose clock is the publish time,
 # stated in SQL over a ``messages`` view.
@@ -63,6 +67,12 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return spread(SS.scan_snapshots(spark, _path(root, SNAPSHOTS)))
 
 
+def traced_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The subscription whose messages name the response and record they came from."""
+    configure(spark)
+    return spread(SM.read_traced_messages(spark, _path(root, TRACED_MESSAGES)))
+
+
 def exchanges(spark: SparkSession, root: str) -> DataFrame:
     return SS.read_exchanges(spark, _path(root, EXCHANGES))
 
@@ -213,6 +223,18 @@ def snapshots_to_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return gained_rows(spark, valid, failure, [token])
 
 
+def replay_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed, then allow every currency that an exchange trades in and
+    move the failures that now pass; the moved rows."""
+    valid, failure, work = fresh_tables(spark, "replay_failures")
+    validate_to_tables(messages(spark, root), valid, failure)
+    # The list of exchanges is a fixed table of a few dozen rows.
+    traded = exchanges(spark, root).where("currency IS NOT NULL").select("currency").distinct().collect()
+    rules = RP.with_allowed(sorted(row["currency"] for row in traded))
+    moved = RP.replay_failures(spark, valid, failure, rules, os.path.join(work, "replay"))
+    return moved.select(*Q.field_texts(), "error_details", "original_payload")
+
+
 # Poll responses and the feeder.
 
 
@@ -260,6 +282,23 @@ def feeder_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return FD.read_feed(spark, sink).select(*FD.MESSAGE_ATTRIBUTES[:2], "position", "value")
 
 
+def feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Run the feeder over a folder of raw response files; the published messages."""
+    configure(spark)
+    work = new_work_dir(spark, "feeder_files")
+    sink, counts = os.path.join(work, "messages"), os.path.join(work, "counts")
+    FD.publish_feed(SS.scan_response_files(spark, path), sink, counts, T.new_batch_token())
+    return FD.read_feed(spark, sink).select(*FD.MESSAGE_ATTRIBUTES, "value")
+
+
+def recover_lost_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the records that the bus lost or damaged again; what was published."""
+    sink = os.path.join(new_work_dir(spark, "recover_lost_records"), "messages")
+    lost = TR.lost_records(snapshots(spark, root), traced_messages(spark, root))
+    bus.publish_messages(lost, sink, attributes=("snapshot_id", "position", "exchange", "reason"))
+    return bus.read_published(spark, sink).select("snapshot_id", "position", "exchange", "reason", "value")
+
+
 # Streams over the landed tables, each run until everything available is read.
 
 
@@ -421,7 +460,27 @@ def redelivery_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return R.redelivery_counts(SM.read_messages(spark, _path(root, MESSAGES)))
 
 
-# Reports over the poll responses.
+def listing_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return H.listing_history(assessed_messages(spark, root))
+
+
+def figi_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    return H.figi_conflicts(assessed_messages(spark, root))
+
+
+def payload_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return H.payload_profile(messages(spark, root))
+
+
+# Reports over the poll responses and what became of their records.
+
+
+def trace_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    return TR.trace_failures(snapshots(spark, root), traced_messages(spark, root))
+
+
+def reconcile_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    return TR.reconcile_feed(snapshots(spark, root), traced_messages(spark, root))
 
 
 def poll_health_by_exchange_job(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,18 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+# One row per message of a subscription that names each message's origin: the
+# poll response and the 0-based position of the record in it.
+TRACED_MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("message_id", T.LongType(), True),
+        T.StructField("publish_time", T.TimestampType(), True),
+        T.StructField("snapshot_id", T.LongType(), True),
+        T.StructField("position", T.IntegerType(), True),
+        T.StructField("value", T.BinaryType(), True),
+    ]
+)
+
 # One row per landed poll response.
 SNAPSHOT_SCHEMA = T.StructType(
     [

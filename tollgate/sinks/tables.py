@@ -141,6 +141,23 @@ def write_failures(df: DataFrame, table: str, token: str | None = None) -> str:
     return token
 
 
+def replace_failures(rows: DataFrame, table: str, batches: DataFrame) -> None:
+    """Replace the writes named in ``batches`` (a ``_batch`` column) by ``rows``,
+    the failure-table rows that stay, with their ``_batch``."""
+    spark = rows.sparkSession
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.select(*FAILURE_COLUMNS, BATCH_COLUMN).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    # A dynamic overwrite leaves writes without any remaining row untouched.
+    emptied = batches.join(rows.select(BATCH_COLUMN).distinct(), BATCH_COLUMN, "left_anti")
+    for row in emptied.toLocalIterator():
+        _append(rows.where(F.lit(False)), table, FAILURE_COLUMNS, row[BATCH_COLUMN])
+
+
 def read_table(spark: SparkSession, table: str, tokens: list[str] | None = None) -> DataFrame:
     """The contract columns of a sink table, optionally of some writes only."""
     spark.catalog.refreshTable(table)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.schemas import MESSAGE_SCHEMA
+from tollgate.schemas import MESSAGE_SCHEMA, TRACED_MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
@@ -70,6 +70,11 @@ def read_messages(
     return _shape(reader.load(path) if path else reader.load(), fmt)
 
 
+def read_traced_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Read landed messages that carry the response and position they came from."""
+    return spark.read.schema(TRACED_MESSAGE_SCHEMA).parquet(path)
+
+
 def stream_messages(
     spark: SparkSession,
     path: str | None,

@@ -59,6 +59,26 @@ def stream_snapshots(
     return reader.parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
+def scan_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw response bodies, one text file each, as landed responses.
+
+    Files lie in ``exchange=<code>`` folders, the code escaped as Spark and Hive
+    escape partition values, and carry their ``snapshot_id`` as the last number
+    of their name. A body is the whole text of its file, line breaks included.
+    Only responses that arrived are kept as files, so ``http_status`` is 200;
+    ``fetched_at`` is the time at which the file was written.
+    """
+    files = spark.read.schema("value string, exchange string").text(path, wholetext=True)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"(\d+)\D*$", 1)
+    return files.select(
+        number.try_cast("bigint").alias("snapshot_id"),
+        "exchange",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_exchanges(spark: SparkSession, path: str) -> DataFrame:
     """The exchange reference list: a few dozen rows, one per exchange code."""
     return spark.read.schema(EXCHANGE_SCHEMA).parquet(path)
