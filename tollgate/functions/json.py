@@ -1,16 +1,17 @@
 """Strict JSON parsing and JSON-value helpers as native Spark column expressions.
 
-Spark's lenient parsers accept text that RFC 8259 rejects: ``try_parse_json``
-stops at the end of the first value and ignores what follows, and
-``from_json`` also accepts single quotes and turns numbers into strings.
-``strict_json`` gets an exact answer from a single ``try_parse_json`` call by
-wrapping the text in a two-element array whose second element is a hash of the
-text itself. Only text that is exactly one JSON value (optionally surrounded by
-JSON whitespace) parses into that array with the hash intact, because any
-leftover text either breaks the array or shifts the hash out of second place,
-and a payload cannot contain its own hash by accident.
-
-All helpers stay inside whole-stage code generation; none calls Python.
+Spark's parsers stop at the end of the first value and ignore what follows.
+``strict_json`` gets an exact answer from a single parse by wrapping the text in
+a two-element array whose second element is a hash of the text itself. Only text
+that is exactly one JSON value (optionally surrounded by JSON whitespace) parses
+into that array with the hash intact, because any leftover text either breaks
+the array or shifts the hash out of second place, and a payload cannot contain
+its own hash by accident.
+
+The parser's own limits on strings and numbers are lifted, and numbers that a
+VARIANT would round travel through it as marked strings (see
+``with_exact_numbers``). Text nested over a thousand levels deep is not
+accepted: reading it could exhaust a task's stack. No helper calls Python.
 """
 
 from __future__ import annotations
@@ -23,6 +24,41 @@ from pyspark.sql import functions as F
 EMPTY_JSON_TEXTS = ("null", '""', "false", "[]", "{}")
 
 
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# Numbers with over 38 digits, or with an exponent and over 15 digits or a
+# three-digit exponent, may not fit a VARIANT exactly. The first pattern finds
+# texts that may hold one, the second such a number between other tokens.
+_LONG_NUMBER = r"[0-9.]{39}|[0-9.]{16}[eE]|[0-9][eE][+-]?[0-9]{3}"
+_NUMBER = (
+    r"(?<![0-9.eE+-])-?(?=[0-9.]{39}|[0-9.]{16,}[eE]|[0-9.]+[eE][+-]?[0-9]{3})"
+    r"(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-]|\s*:)"
+)
+_MARK = "\ue000number:"
+
+
+def with_exact_numbers(text: Column) -> Column:
+    """``text`` with every number that a VARIANT would round as a marked string.
+
+    ``value_text`` and ``json_text`` turn the strings back into the numbers as
+    they were written. Escaped quotes and backslashes are first spelled as code
+    points, so every quote left starts or ends a string and numbers inside
+    strings stay as they are.
+    """
+    plain = F.regexp_replace(F.regexp_replace(text, r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
+    pieces = F.transform(
+        F.split(plain, '"'),
+        lambda piece, i: F.when(i % 2 == 0, F.regexp_replace(piece, _NUMBER, f'"{_MARK}$0"')).otherwise(piece),
+    )
+    return F.when(text.rlike(_LONG_NUMBER), F.array_join(pieces, '"')).otherwise(text)
+
+
 def strict_marker(text: Column) -> Column:
     """The text-dependent marker that ``strict_pair`` appends to ``text``."""
     return F.xxhash64(text).cast("string")
@@ -30,8 +66,7 @@ def strict_marker(text: Column) -> Column:
 
 def strict_pair(text: Column, marker: Column) -> Column:
     """Parse ``[text,marker]`` once, as ARRAY<VARIANT> (NULL on a syntax error)."""
-    wrapped = F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]"))
-    return F.try_parse_json(wrapped).try_cast("array<variant>")
+    return F.from_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")), "array<variant>", _STRICT)
 
 
 def strict_value(pair: Column, marker: Column) -> Column:
@@ -40,6 +75,22 @@ def strict_value(pair: Column, marker: Column) -> Column:
     return F.when(F.coalesce(intact, F.lit(False)), F.get(pair, 0))
 
 
+def strict_arrays(text: Column, marker: Column) -> Column:
+    """Parse ``[text,[marker]]`` once, as ARRAY<ARRAY<VARIANT>>.
+
+    NULL when ``text`` is no array. Its elements become a VARIANT each, so only
+    a single element, not the whole text, must fit the size limit of a VARIANT.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), marker, F.lit("]]"))
+    return F.from_json(wrapped, "array<array<variant>>", _STRICT)
+
+
+def strict_elements(arrays: Column, marker: Column) -> Column:
+    """The elements in a ``strict_arrays`` whose marker came back intact."""
+    intact = (F.size(arrays) == 2) & (F.get(F.get(arrays, 1), 0).try_cast("string") == marker)
+    return F.when(F.coalesce(intact, F.lit(False)), F.get(arrays, 0))
+
+
 def strict_json(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON value, else NULL.
 
@@ -50,7 +101,7 @@ def strict_json(text: Column) -> Column:
     referenced three times; ``with_strict_json`` computes it once.
     """
     marker = strict_marker(text)
-    return strict_value(strict_pair(text, marker), marker)
+    return strict_value(strict_pair(with_exact_numbers(text), marker), marker)
 
 
 def as_object(doc: Column) -> Column:
@@ -58,11 +109,6 @@ def as_object(doc: Column) -> Column:
     return doc.try_cast("map<string,variant>")
 
 
-def as_array(doc: Column) -> Column:
-    """ARRAY<VARIANT> of a JSON array, NULL for any other JSON value."""
-    return doc.try_cast("array<variant>")
-
-
 def field(record: Column, name: str) -> Column:
     """The VARIANT under key ``name`` (case-sensitive), NULL when absent."""
     return record.getItem(name)
@@ -72,7 +118,7 @@ def value_text(value: Column) -> Column:
     """Text of a JSON value: a string as its decoded characters, JSON null as
     NULL, and any other value as its compact JSON text (``123``, ``false``,
     ``["A","B"]``)."""
-    return value.try_cast("string")
+    return F.replace(value.try_cast("string"), F.lit(_MARK), F.lit(""))
 
 
 def is_missing(value: Column) -> Column:
@@ -89,7 +135,7 @@ def is_missing(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """Compact JSON text of a VARIANT; nulls and unknown keys are kept and
     non-ASCII characters are written as themselves."""
-    return F.to_json(value)
+    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
 
 
 def json_type(text: Column) -> Column:

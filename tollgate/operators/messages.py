@@ -77,7 +77,7 @@ def with_strict_json(
     JSON value (and ``accept`` holds), else NULL. The text is parsed once."""
     configure(df.sparkSession)
     marker = J.strict_marker(text)
-    staged = df.withColumns({"_marker": marker, "_text": text})
+    staged = df.withColumns({"_marker": marker, "_text": J.with_exact_numbers(text)})
     paired = staged.withColumn("_pair", J.strict_pair(F.col("_text"), F.col("_marker")))
     value = J.strict_value(F.col("_pair"), F.col("_marker"))
     if accept is not None:

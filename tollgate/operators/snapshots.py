@@ -5,17 +5,19 @@ body is exactly one strict JSON array (see ``tollgate.functions.json``); an
 empty array is accepted and holds no records. Rejected responses are skipped
 whole and never fail the job.
 
-Each body is parsed once; the parsed array rides along in the hidden column
+Each array is parsed once, and only other bodies a second time to tell why they
+are rejected. The parsed array rides along in the hidden column
 ``_elements`` until it is exploded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.functions import json as J
-from tollgate.operators.messages import keep_rows, with_strict_json
+from tollgate.operators.messages import keep_rows
+from tollgate.session import configure
 
 ELEMENTS = "_elements"
 
@@ -27,20 +29,29 @@ ACCEPTED = "accepted"
 REASONS = (ACCEPTED, HTTP_ERROR, NO_RESPONSE, NOT_JSON, NOT_ARRAY)
 
 
+def with_strict_elements(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_elements``: the elements of ``text`` when it is exactly one JSON
+    array, else NULL. The text is parsed once."""
+    configure(df.sparkSession)
+    staged = df.withColumns({"_marker": J.strict_marker(text), "_text": J.with_exact_numbers(text)})
+    parsed = staged.withColumn("_arrays", J.strict_arrays(F.col("_text"), F.col("_marker")))
+    elements = J.strict_elements(F.col("_arrays"), F.col("_marker"))
+    return parsed.withColumn(ELEMENTS, elements).drop("_marker", "_text", "_arrays")
+
+
 def snapshot_acceptance(df: DataFrame) -> DataFrame:
     """Add ``reason`` (the first that applies of no_response, http_error,
     not_json, not_array, else accepted), ``accepted`` and ``record_count``
     (elements of an accepted array, of any JSON type; NULL when rejected)."""
-    parsed = with_strict_json(df, F.col("body"), "_document")
-    arrayed = parsed.withColumn(ELEMENTS, J.as_array(F.col("_document")))
+    arrayed = with_strict_elements(df, F.col("body"))
     reason = (
         F.when(F.col("http_status").isNull() | F.col("body").isNull(), F.lit(NO_RESPONSE))
         .when(F.col("http_status") >= 400, F.lit(HTTP_ERROR))
-        .when(F.col("_document").isNull(), F.lit(NOT_JSON))
-        .when(F.col(ELEMENTS).isNull(), F.lit(NOT_ARRAY))
-        .otherwise(F.lit(ACCEPTED))
+        .when(F.col(ELEMENTS).isNotNull(), F.lit(ACCEPTED))
+        .when(J.strict_json(F.col("body")).isNull(), F.lit(NOT_JSON))
+        .otherwise(F.lit(NOT_ARRAY))
     )
-    judged = arrayed.withColumn("reason", reason).drop("_document")
+    judged = arrayed.withColumn("reason", reason)
     accepted = F.col("reason") == ACCEPTED
     return judged.withColumns(
         {

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.functions import json as J
 from tollgate.operators import messages as M
 from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
@@ -49,9 +50,7 @@ def assess_elements(elements: DataFrame, clock: Column | None, rules: RuleSet =
     serialized and parsed again; a JSON object parses back to itself, so the
     outcome is the same. ``original_payload`` is the element's JSON text.
     """
-    documents = M.parse_documents(
-        elements, F.col("element"), F.to_json(F.col("element"))
-    )
+    documents = M.parse_documents(elements, F.col("element"), J.json_text(F.col("element")))
     return M.stamp_processing_time(V.annotate(documents, rules), clock)
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tollgate.operators import messages as M
 from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
-from tollgate.operators.messages import evaluate_once
 from tollgate.operators.partitioning import spread
 from tollgate.plans import feeder as FD
 from tollgate.plans import history as H
@@ -218,7 +217,7 @@ def snapshots_to_tables_job(spark: SparkSession, root: str) -> DataFrame:
     T.require_tables(spark, valid, failure)
     token = T.new_batch_token()
     elements = FD.feed_elements(snapshots(spark, root))
-    routed = evaluate_once(Q.table_rows(FD.assess_elements(elements, Q.run_clock())))
+    routed = Q.table_rows(FD.assess_elements(elements, Q.run_clock()))
     append_routed(routed, valid, failure, token)
     return gained_rows(spark, valid, failure, [token])
 

@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.operators.messages import evaluate_once
 from tollgate.operators.rules import LISTING_RULES, RuleSet
 from tollgate.plans import quality as Q
 from tollgate.sinks import tables as T
@@ -59,7 +58,7 @@ def validate_to_tables(
     T.require_tables(messages.sparkSession, valid_table, failure_table)
     token = token or T.new_batch_token()
     stamp = Q.run_clock() if clock is None else clock
-    routed = evaluate_once(Q.table_rows(Q.assess(messages, stamp, rules)))
+    routed = Q.table_rows(Q.assess(messages, stamp, rules))
     append_routed(routed, valid_table, failure_table, token, cache)
     return token
 

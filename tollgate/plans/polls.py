@@ -329,7 +329,7 @@ def snapshot_quality_summary(snapshots: DataFrame, rules: RuleSet = LISTING_RULE
     elements = accepted.select(
         *keep, F.posexplode_outer(F.col(S.ELEMENTS)).alias("position", "element")
     )
-    documents = M.parse_documents(elements, F.col("element"), F.to_json(F.col("element")))
+    documents = M.parse_documents(elements, F.col("element"), J.json_text(F.col("element")))
     judged = V.annotate(documents, rules)
     present = F.col("position").isNotNull()
     outcome = F.col("outcome")

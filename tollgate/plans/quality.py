@@ -94,7 +94,8 @@ def outcomes(assessed: DataFrame, keep: list[str]) -> DataFrame:
 def table_rows(assessed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each message as the row it adds to a table: ``target`` names the table
     (``symbols`` or ``symbols_failures``) and the 15 failure-table columns
-    follow; valid rows have NULL error columns and NULL ``original_payload``."""
+    follow; valid rows have NULL error columns and NULL ``original_payload``.
+    Each row is judged once, whatever is selected from the result."""
     failure = V.failure_projection()
     is_valid = F.col("outcome") == OUTCOME_VALID
     columns = {
@@ -107,7 +108,7 @@ def table_rows(assessed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             columns[name] = F.col(PROCESSING_TIMESTAMP)
         else:
             columns[name] = failure[name]
-    return assessed.select(*keep, *[c.alias(n) for n, c in columns.items()])
+    return M.evaluate_once(assessed.select(*keep, *[c.alias(n) for n, c in columns.items()]))
 
 
 def split_table_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -320,23 +320,30 @@ def valid_listings_by_mic(assessed: DataFrame) -> DataFrame:
 def latest_valid_listing(assessed: DataFrame) -> DataFrame:
     """The latest valid version of each (symbol, mic) listing.
 
-    The latest row is the greatest (publish_time, message_id) struct, an
-    aggregate that combines partially in every task, so a listing repeated on
-    every poll never has its rows gathered in one place. ``versions`` counts
-    distinct combinations of the ten fields (NULLs equal).
+    Messages are first reduced to the distinct combinations of the ten fields
+    (NULLs equal), which ``versions`` counts. Their latest place in the feed is
+    one number, made of publish time and message id, so that this large step
+    aggregates by hash without sorting; only the versions are compared as rows.
     """
     fields = Q.field_texts()
-    latest = F.max(F.struct(F.col("publish_time"), F.col("message_id"), *fields))
-    kept = valid_messages(assessed, [*Q.field_texts(), "publish_time", "message_id"])
-    grouped = kept.groupBy("symbol", "mic").agg(
-        latest.alias("_latest"),
+    kept = valid_messages(assessed, [*fields, "publish_time", "message_id"])
+    time = F.unix_micros("publish_time").cast("decimal(18,0)")
+    place = time * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("message_id").cast("decimal(19,0)")
+    versions = kept.groupBy(*fields).agg(
+        F.max(place.cast("decimal(38,0)")).alias("_place"),
         F.min("publish_time").alias("first_seen"),
-        F.countDistinct(F.struct(*fields)).alias("versions"),
+        F.max("publish_time").alias("last_seen"),
+    )
+    others = [name for name in fields if name not in ("symbol", "mic")]
+    grouped = versions.groupBy("symbol", "mic").agg(
+        F.max(F.struct("_place", "last_seen", *others)).alias("_latest"),
+        F.min("first_seen").alias("first_seen"),
+        F.count(F.lit(1)).alias("versions"),
     )
     return grouped.select(
-        *[F.col(f"_latest.{name}").alias(name) for name in fields],
+        *[F.col(f"_latest.{name}").alias(name) if name in others else F.col(name) for name in fields],
         "first_seen",
-        F.col("_latest.publish_time").alias("last_seen"),
+        F.col("_latest.last_seen").alias("last_seen"),
         "versions",
     )
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollgate.operators import messages as M
-from tollgate.operators.messages import evaluate_once
 from tollgate.operators.partitioning import spread
 from tollgate.operators.rules import LISTING_RULES, RuleSet
 from tollgate.plans import quality as Q
@@ -76,7 +75,7 @@ class _TableWriter:
         if self.query_id is None:
             self.query_id = checkpoint_query_id(batch.sparkSession, self.checkpoint)
         token = batch_token(self.query_id, batch_id)
-        rows = evaluate_once(self.prepare(spread(batch)))
+        rows = self.prepare(spread(batch))
         append_routed(rows, self.valid_table, self.failure_table, token)
 
 
