@@ -1,6 +1,6 @@
 import random
 
-from tollgate.llm.decontamination import ItemIndex, drop_leaking, find_leaks
+from tollgate.llm.decontamination import MAX_EDITS, ItemIndex, drop_leaking, find_leaks
 
 RNG = random.Random(2)
 # Words and items made up for the test.
@@ -27,6 +27,15 @@ def test_recall_of_changed_passages():
         assert not found - right
 
 
+def test_short_items_are_always_found():
+    items = [TEXT(n) for n in range(5, 16) for _ in range(20)]
+    index = ItemIndex([(i, t.encode()) for i, t in enumerate(items)])
+    for share in (0, MAX_EDITS):
+        texts = [f"{TEXT(80)} {changed(item, share)} {TEXT(80)}".encode() for item in items]
+        found = {(text, item) for text, item, *_ in index.find(texts)}
+        assert found >= {(n, n) for n in range(len(items))}
+
+
 def test_documents_with_odd_rows(spark, make_docs):
     benchmark = spark.createDataFrame([(i, t, "x") for i, t in enumerate([*ITEMS[:5], None, "too short"])],
                                       "item_id long, text string, doc_id string")

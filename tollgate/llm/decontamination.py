@@ -11,6 +11,9 @@ item. Each repetition draws new random bits and sampled places. A window is
 given up at the first sampled word that no item has there, which changes no
 result and leaves few windows after the first steps. Windows that agree with an
 item in all places of some repetition are verified by exact edit distance.
+
+Short items have too few windows for that. They are cut into runs of words, one
+more than the edits they may have, so one run always stands unchanged in a copy.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ SAMPLES = 4
 #: an item's windows start.
 STEPS = 16
 STRIDE = 4
+#: Items with fewer words are also searched for by their unchanged runs of words.
+SHORT = 32
 #: Items with fewer words are too short to tell a leak from chance.
 MIN_WORDS = 5
 #: Item text that one pass over the documents takes to the executors. A larger
@@ -110,13 +115,36 @@ class ItemIndex:
         self.first = np.zeros(self.size, dtype=bool)
         self.first[np.concatenate(flat)[starts] if flat else []] = True
         self.walks = []
+        self._add_runs()
         for _ in range(REPETITIONS if self.items else 0):
             samples = [0, *sorted(random.choice(np.arange(2, STEPS), SAMPLES - 1, replace=False).tolist())]
             walk = Walk(random.integers(0, 2, (STEPS, self.size)), samples)
             _, keys, prefixes = walk.keys(np.concatenate(flat), np.array(starts))
-            allowed = [_marks(p) for p in prefixes]
-            order = np.argsort(keys, kind="stable")
-            self.walks.append((walk, allowed, keys[order], order))
+            self._add(walk, keys, prefixes, self.owners)
+
+    def _add(self, walk: Walk, keys: np.ndarray, prefixes: list[np.ndarray], owners: list[tuple[int, int]]) -> None:
+        order = np.argsort(keys, kind="stable")
+        self.walks.append((walk, [_marks(p) for p in prefixes], keys[order], [owners[i] for i in order.tolist()]))
+
+    def _add_runs(self) -> None:
+        """Cut short items into one run of words more than they may have edits.
+
+        An edit touches one run at most, so one of them stands unchanged. A run
+        is a walk that moves on at every step and samples all of them.
+        """
+        runs: dict[int, list[tuple[int, int]]] = {}
+        for n, (_, words) in enumerate(self.items):
+            if len(words) < SHORT:
+                cuts = np.linspace(0, len(words), int(MAX_EDITS * len(words)) + 2).astype(int).tolist()
+                for low, high in zip(cuts, cuts[1:]):
+                    runs.setdefault(high - low, []).append((n, low))
+        for length, owners in sorted(runs.items()):
+            words = np.stack([self.items[n][1][low : low + length] for n, low in owners])
+            self.first[words[:, 0]] = True
+            walk = Walk(np.ones((length, self.size), dtype=np.int64), list(range(length)))
+            flat = np.append(words.ravel(), 0)
+            _, keys, prefixes = walk.keys(flat, np.arange(len(owners)) * length)
+            self._add(walk, keys, prefixes, owners)
 
     def find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """Matches as (text, item, first word, words, edits); texts are scanned together."""
@@ -133,13 +161,11 @@ class ItemIndex:
         flat = np.concatenate(parts) if parts else gap
         windows = np.flatnonzero(self.first[flat])
         candidates: set[tuple[int, int]] = set()
-        for walk, allowed, keys, order in self.walks:
+        for walk, allowed, keys, owners in self.walks:
             starts, found, _ = walk.keys(flat, windows, allowed)
             low, high = np.searchsorted(keys, found), np.searchsorted(keys, found, side="right")
             for start, a, b in zip(starts.tolist(), low.tolist(), high.tolist()):
-                for entry in order[a:b].tolist():
-                    item, offset = self.owners[entry]
-                    candidates.add((item, start - offset))
+                candidates.update((item, start - offset) for item, offset in owners[a:b])
         yield from self._verified(flat, bounds, candidates)
 
     def _verified(self, flat: np.ndarray, bounds: list[tuple[int, int]], candidates: set[tuple[int, int]]):
