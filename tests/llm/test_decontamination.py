@@ -46,5 +46,7 @@ def test_documents_with_odd_rows(spark, make_docs):
     left = drop_leaking(docs, benchmark)
     assert left.columns == docs.columns
     assert {r["doc_id"] for r in left.collect()} == {1, 3, 4, 7}
+    alike = make_docs([(None, ITEMS[3]), (None, "clean"), (8, ITEMS[1]), (8, "clean too")])
+    assert {r["text"] for r in drop_leaking(alike, benchmark).collect()} == {"clean", "clean too"}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0

@@ -23,7 +23,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm.common import bound_batches, text_of
@@ -223,6 +224,15 @@ def _closest(length: int, places: dict[int, int], text: list[int]) -> tuple[int,
     return best
 
 
+def _shared_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items as (id, text), in blocks of bounded size."""
+    items = benchmark.select("item_id", text_of().cast("binary").alias("text")).distinct()
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([(r["item_id"], bytes(r["text"])) for r in rows])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that stand in documents, whole and nearly unchanged.
 
@@ -233,15 +243,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lower case and white space make no difference. Null and empty texts match
     nothing, and items of fewer than five words are not searched for.
     """
-    spark = docs.sparkSession
-    bound_batches(spark)
-    items = benchmark.select("item_id", text_of().cast("binary").alias("text")).distinct()
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_of().cast("binary").alias("text"))
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast([(r["item_id"], bytes(r["text"])) for r in rows])
+    for shared in _shared_blocks(benchmark):
 
         def scan(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             index = ItemIndex(shared.value)
@@ -257,6 +262,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all columns, without the documents that hold a benchmark item."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
+    """``docs`` with all columns, without the documents that hold a benchmark item.
+
+    Each row is judged by its own text, so missing and repeated ids do no harm.
+    """
+    bound_batches(docs.sparkSession)
+    for shared in _shared_blocks(benchmark):
+        docs = docs.where(~_leaks(shared))
+    return docs
+
+
+def _leaks(shared: Broadcast) -> Column:
+    """Whether the row's text holds one of the items."""
+
+    @F.pandas_udf("boolean")
+    def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        index = ItemIndex(shared.value)
+        for texts in batches:
+            found = np.zeros(len(texts), dtype=bool)
+            found[[text for text, *_ in index.find(texts.tolist())]] = True
+            yield pd.Series(found)
+
+    return leaks(text_of().cast("binary"))

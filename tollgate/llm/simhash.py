@@ -197,8 +197,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with all columns, keeping the document of each group with the smallest id.
 
-    Rows without an id are kept only where their whole group has none.
+    Exactly one row of each group stays, also where ids repeat; one without an
+    id only if its whole group has none. The rows are written once with a
+    number of their own, as ids need not tell them apart.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    rows = settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(order.alias("doc_id"), "text"), shingle, max_bits)
+    kept = groups.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
