@@ -1,7 +1,7 @@
 """Held-out accuracy of the classifiers, and their behaviour on odd rows.
 
-The table has few toxic texts to learn from, and outside English their words
-also stand in ordinary ones, so the floor for toxicity is low.
+The floor for toxicity is low because the model misses most toxic texts outside
+English, although their words share stems that ordinary texts rarely have.
 """
 
 import os
