@@ -36,6 +36,20 @@ def test_listing_history(spark, odd):
     assert _sorted(jobs.listing_history_job(spark, odd).collect()) == _sorted(expected)
 
 
+def test_versions_follow_the_first_message_of_each_run(spark):
+    from tollgate.plans import quality as Q
+    from tollgate.plans.history import listing_history
+
+    # Made-up messages: the second version starts with a large id and goes on with the smallest one.
+    bodies = [(3, "new", 0), (5, "old", 0), (1, "old", 1)]
+    rows = [(i, s, bytearray(json.dumps({"symbol": "A", "description": d, "currency": "USD", "type": "x"}).encode()))
+            for i, d, s in bodies]
+    feed = spark.createDataFrame(rows, "message_id long, s long, value binary").selectExpr(
+        "*", "timestamp_seconds(1767600000 + s) AS publish_time")
+    found = listing_history(Q.assess(feed)).orderBy("version").collect()
+    assert [(r["description"], r["records"]) for r in found] == [("new", 1), ("old", 2)]
+
+
 def test_figi_conflicts(spark, odd):
     carried = defaultdict(lambda: defaultdict(list))
     for time, _, fields, record in _valid(spark, odd):

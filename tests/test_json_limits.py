@@ -8,6 +8,7 @@ import pytest
 
 from tollgate.operators import messages as M
 from tollgate.operators import snapshots as S
+from tollgate.plans import quality as Q
 
 LONG = "1234567890" * 5
 
@@ -47,3 +48,29 @@ def test_long_strings_long_numbers_and_deep_nesting(spark):
     rows = _parsed(spark, f'{{"symbol": "{"x" * 21_000_000}"}}', f'{{"symbol": {"1" * 1001}}}',
                    f'{{"notes": {deep}}}', f'{{"notes": {too_deep}}}', columns=("parseable", "length(symbol)"))
     assert list(map(tuple, rows)) == [(True, 21_000_000), (True, 1001), (True, None), (False, None)]
+
+
+@pytest.mark.parametrize("zero", ["0", "-0.0", "0e100", "0." + "0" * 45, "0E-1234"])
+def test_every_zero_is_missing(spark, zero):
+    # Made-up records.
+    bodies = [f'{{"symbol": {zero}, "currency": {zero}, "figi": {zero}}}', f'{{"symbol": "{zero}", "figi": "{zero}"}}']
+    rows = spark.createDataFrame([(bytearray(b.encode()),) for b in bodies], "value binary")
+    numbers, texts = Q.assess(rows).collect()
+    assert "field: symbol" in numbers["error_details"] and "Validity" not in numbers["error_details"]
+    assert "field: symbol" not in texts["error_details"] and "FIGI" in texts["error_details"]
+
+
+def test_long_numbers_in_containers_keep_their_text(spark):
+    found = _parsed(spark, f'{{"symbol": [{LONG}, {{"a": 1e999, "b": "1e999"}}]}}')
+    assert found[0]["symbol"] == f'[{LONG},{{"a":1e999,"b":"1e999"}}]'
+
+
+@pytest.mark.parametrize("text", ["\ue000number:5", "\ue0000", "\ue000", '"\ue000number:5"', f"\ue000number:{LONG}"])
+def test_no_string_becomes_a_number(spark, text):
+    for escaped in (True, False):
+        for number in ("1", LONG):
+            body = json.dumps({"symbol": text, "notes": [text, {text: text}]}, ensure_ascii=escaped)
+            body = f'{body[:-1]}, "n": {number}}}'
+            assert _parsed(spark, body)[0]["symbol"] == text
+            (element,) = _elements(spark, f"[{body}]")
+            assert json.loads(element["element_json"]) == json.loads(body)

@@ -40,7 +40,10 @@ _NUMBER = (
     r"(?<![0-9.eE+-])-?(?=[0-9.]{39}|[0-9.]{16,}[eE]|[0-9.]+[eE][+-]?[0-9]{3})"
     r"(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?![0-9.eE+-]|\s*:)"
 )
-_MARK = "\ue000number:"
+# A private character starts a mark; where it stands in the text itself, a zero follows it.
+_PRIVATE = "\ue000"
+_MARK = f"{_PRIVATE}number:"
+_ESCAPED = f"{_PRIVATE}0"
 
 
 def with_exact_numbers(text: Column) -> Column:
@@ -49,14 +52,22 @@ def with_exact_numbers(text: Column) -> Column:
     ``value_text`` and ``json_text`` turn the strings back into the numbers as
     they were written. Escaped quotes and backslashes are first spelled as code
     points, so every quote left starts or ends a string and numbers inside
-    strings stay as they are.
+    strings stay as they are. The character that starts a mark is escaped where
+    the text holds it, so no string is taken for a number.
     """
     plain = F.regexp_replace(F.regexp_replace(text, r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
+    plain = F.regexp_replace(plain, rf"{_PRIVATE}|\\u[eE]000", _ESCAPED)
     pieces = F.transform(
         F.split(plain, '"'),
         lambda piece, i: F.when(i % 2 == 0, F.regexp_replace(piece, _NUMBER, f'"{_MARK}$0"')).otherwise(piece),
     )
-    return F.when(text.rlike(_LONG_NUMBER), F.array_join(pieces, '"')).otherwise(text)
+    marked = text.rlike(rf"{_LONG_NUMBER}|{_PRIVATE}|\\u[eE]000")
+    return F.when(marked, F.array_join(pieces, '"')).otherwise(text)
+
+
+def without_marks(text: Column) -> Column:
+    """The text of a parsed value as it was before ``with_exact_numbers``."""
+    return F.replace(F.regexp_replace(text, f'"?{_MARK}([^"]*)"?', "$1"), F.lit(_ESCAPED), F.lit(_PRIVATE))
 
 
 def strict_marker(text: Column) -> Column:
@@ -118,16 +129,16 @@ def value_text(value: Column) -> Column:
     """Text of a JSON value: a string as its decoded characters, JSON null as
     NULL, and any other value as its compact JSON text (``123``, ``false``,
     ``["A","B"]``)."""
-    return F.replace(value.try_cast("string"), F.lit(_MARK), F.lit(""))
+    return without_marks(value.try_cast("string"))
 
 
 def is_missing(value: Column) -> Column:
     """True when a JSON value is absent, null, ``""``, ``false``, ``[]``,
-    ``{}`` or a number equal to zero; never NULL.
+    ``{}`` or a number that is zero as a double, however it is written; never NULL.
 
     The strings ``"0"``, ``"false"``, ``"null"`` and ``" "`` are present.
     """
-    text = F.to_json(value)
+    text = json_text(value)
     numeric_zero = F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False))
     return value.isNull() | F.coalesce(text.isin(*EMPTY_JSON_TEXTS), F.lit(True)) | numeric_zero
 
@@ -135,7 +146,7 @@ def is_missing(value: Column) -> Column:
 def json_text(value: Column) -> Column:
     """Compact JSON text of a VARIANT; nulls and unknown keys are kept and
     non-ASCII characters are written as themselves."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}([^"]*)"', "$1")
+    return without_marks(F.to_json(value))
 
 
 def json_type(text: Column) -> Column:

@@ -39,11 +39,10 @@ def listing_history(assessed: DataFrame) -> DataFrame:
     dated = kept.withColumn("_day", utc_day(F.col("publish_time")))
     # The fields are equal within a run; as keys they keep the aggregation hashed.
     daily = _runs(dated, [*pair, "_day"], ["publish_time", "message_id"]).groupBy(*fields, "_day", "_run").agg(
-        F.min("publish_time").alias("valid_from"),
-        F.min("message_id").alias("_first_id"),
+        F.min(F.struct("publish_time", "message_id")).alias("_first"),
         F.count(F.lit(1)).alias("records"),
-    )
-    versions = _runs(daily.drop("_run"), pair, order).groupBy(*fields, "_run").agg(
+    ).withColumns({"valid_from": F.col("_first.publish_time"), "_first_id": F.col("_first.message_id")})
+    versions = _runs(daily.drop("_run", "_first"), pair, order).groupBy(*fields, "_run").agg(
         F.min("valid_from").alias("valid_from"), F.sum("records").alias("records")
     )
     following = F.lead("valid_from").over(Window.partitionBy(*pair).orderBy("_run"))
@@ -82,7 +81,10 @@ def payload_profile(messages: DataFrame) -> DataFrame:
     """
     parsed = M.filter_parseable(M.parse_messages(messages), [M.RECORD, "publish_time"])
     entries = parsed.select(F.explode(M.RECORD).alias("key", "_value"), "publish_time")
-    typed = entries.withColumn("_kind", F.coalesce(J.json_type(J.json_text(F.col("_value"))), F.lit("null")))
+    typed = entries.withColumns({
+        "key": J.without_marks(F.col("key")),
+        "_kind": F.coalesce(J.json_type(J.json_text(F.col("_value"))), F.lit("null")),
+    })
     text = F.when(F.col("_kind") == "string", J.value_text(F.col("_value")))
     per_text = typed.withColumn("_text", text).groupBy("key", "_kind", "_text").agg(
         F.count(F.lit(1)).alias("_rows"),
