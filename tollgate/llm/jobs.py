@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import bpe, decontamination, exact_dedup, hilbert, licenses, quality, repeats, simhash, toxicity, warc
+from tollgate.llm import bpe, decontamination, exact_dedup, hilbert, licenses, packing, quality, repeats, simhash, toxicity, warc
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,6 +59,13 @@ def tokenize_job(spark: SparkSession, folder: str, tokenizer: str | None = None)
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def pack_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of every document stands in training sequences of 4096 tokens."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
 def shard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of equal row counts in Hilbert-curve order."""
     placed = hilbert.assign_shards(read_table(spark, folder, "documents"))
