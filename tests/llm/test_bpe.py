@@ -41,3 +41,16 @@ def test_documents_with_odd_rows(make_docs):
     got = {r["doc_id"]: (r["n_tokens"], r["decoded"]) for r in bpe.tokenize(docs, PATH).collect()}
     assert got == {1: (2, "two</w> words</w>"), 2: (0, ""), None: (0, "")}
     assert bpe.tokenize(docs.limit(0), PATH).count() == 0
+
+
+def test_both_word_patterns_agree_on_latin_texts():
+    every = "".join(map(chr, range(0x250)))
+    texts = [every, *(f"a{c}1{c}{c}'s b{c}'{c}" for c in every)]
+    assert not bpe._BEYOND_LATIN.search(every) and bpe._BEYOND_LATIN.search("\u0250")
+    assert all(bpe._LATIN_WORD.findall(t) == bpe._WORD.findall(t) for t in texts)
+
+
+def test_remembered_words_change_nothing(pair, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED", 3)
+    for text in ("one two three four five one two six", "six five four three two one", "one seven one eight one nine"):
+        check(pair, text)

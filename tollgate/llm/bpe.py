@@ -11,7 +11,7 @@ equals that of applying the merges in order.
 from __future__ import annotations
 
 import json
-import struct
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,10 +28,14 @@ from tollgate.llm.common import bound_batches, text_of
 #: Stands for the end-of-word mark inside the automaton: a private character
 #: that byte-level text never holds.
 _END = "\ue000"
-#: Words whose tokens are remembered per Python worker.
+#: Words whose tokens are remembered per Python worker; as many earlier ones stay at hand.
 _REMEMBERED = 300_000
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[{1}]+|[{2}]|[^{0}{1}{2}]+"
+_WORD = regex.compile(_SPLIT.format(_SPACE, r"\p{L}", r"\p{N}"))
+#: The same for texts of Latin letters, where the plain engine can do it, much faster.
+_LATIN_WORD = re.compile(_SPLIT.format(_SPACE, "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"))
+_BEYOND_LATIN = re.compile("[^\0-ɏ]")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -49,7 +53,7 @@ class WordBPE:
         self.suffix = model["end_of_word_suffix"]
         vocab: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.letters = {b: c for b, c in _byte_letters().items()}
+        self.letters = _byte_letters()
         inner = lambda t: t[: -len(self.suffix)] + _END if t.endswith(self.suffix) and t != self.suffix else t
         self.automaton = ahocorasick.Automaton()
         known = {inner(token): i for token, i in vocab.items()}
@@ -60,6 +64,7 @@ class WordBPE:
             self.length[i] = len(token)
             self.shorter[i] = next((known[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in known), -1)
         self.automaton.make_automaton()
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.length))]
         # Merges in order of rank: what each pair makes, and what each token was made of.
         self.rank, self.halves = {}, {}
         for r, merge in enumerate(model["merges"]):
@@ -69,12 +74,12 @@ class WordBPE:
             self.halves.setdefault(vocab[a + b], (pair, r))
         self._apart: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         # Decoding: the text of each id followed by a blank, in one buffer with offsets.
         texts = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
-        pieces = [(texts.get(i, "") + " ").encode() if i in texts else b"" for i in range(max(texts) + 1)]
+        pieces = [(texts[i] + " ").encode() if i in texts else b"" for i in range(max(texts) + 1)]
         self.offsets = np.cumsum([0, *map(len, pieces)])
-        self.buffer = b"".join(pieces)
-        self.pieces = pieces
+        self.buffer = np.frombuffer(b"".join(pieces), dtype=np.uint8)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging in order of rank leaves ``left`` and ``right`` as two tokens.
@@ -135,11 +140,12 @@ class WordBPE:
         return tokens
 
     def _ids_of(self, word: str) -> bytes:
-        letters = "".join(map(self.letters.__getitem__, word.encode())) + _END
-        tokens = self.encode_word(letters)
-        ids = struct.pack(f"<{len(tokens)}I", *tokens)
-        if len(self.words) >= _REMEMBERED:
-            self.words.clear()
+        ids = self.earlier.get(word)
+        if ids is None:
+            letters = word.encode().decode("latin-1").translate(self.letters) + _END
+            ids = b"".join([self.packed[i] for i in self.encode_word(letters)])
+        if len(self.words) >= _REMEMBERED:  # words still in use come back from here
+            self.earlier, self.words = self.words, {}
         if len(word) < 64:
             self.words[word] = ids
         return ids
@@ -155,13 +161,18 @@ class WordBPE:
                 continue
             # Letter by letter, capital sigma has one lower-case form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            out.extend([known.get(w) or self._ids_of(w) for w in _WORD.findall(part)])
+            words = (_WORD if _BEYOND_LATIN.search(part) else _LATIN_WORD).findall(part)
+            out.extend([known.get(w) or self._ids_of(w) for w in words])
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
         """The tokens' text joined with blanks, read from the offset table."""
-        pieces = self.pieces
-        return b"".join([pieces[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])[:-1].decode()
+        tokens = np.frombuffer(ids, dtype="<u4")
+        starts, sizes = self.offsets[tokens], self.offsets[tokens + 1] - self.offsets[tokens]
+        # The place in the buffer of every byte of the text: a token's start plus the bytes since then.
+        before = np.cumsum(sizes) - sizes
+        places = np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+        return self.buffer[places].tobytes()[:-1].decode()
 
 
 @lru_cache(maxsize=2)
