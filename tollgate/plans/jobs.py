@@ -39,6 +39,7 @@ from tollgate.sources import snapshots as SS
 from tollgate.streaming import counts as SC
 from tollgate.streaming import feeder as SF
 from tollgate.streaming import quality as SQ
+from tollgate.streaming import sessions as SW
 
 MESSAGES = "messages.parquet"
 SNAPSHOTS = "snapshots.parquet"
@@ -396,6 +397,39 @@ def stream_dimension_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return SC.read_counts(spark, output)
 
 
+def deduplicated_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the feed as a stream, each message once; the rows that fresh tables gained."""
+    configure(spark)
+    valid, failure, work = fresh_tables(spark, "deduplicated_stream")
+    stream = SM.stream_messages(spark, _stream_source(root, MESSAGES))
+    _run(SQ.deduplicated_stream(stream, valid, failure, os.path.join(work, "checkpoint"), available_now=True))
+    return gained_rows(spark, valid, failure)
+
+
+def failure_bursts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed and keep the bursts of failures per exchange; the last view."""
+    configure(spark)
+    work = new_work_dir(spark, "failure_bursts")
+    output = os.path.join(work, "bursts")
+    stream = SM.stream_messages(spark, _stream_source(root, MESSAGES))
+    _run(SW.stream_failure_bursts(
+        stream, output, os.path.join(work, "checkpoint"), available_now=True,
+        spread_to=spark.sparkContext.defaultParallelism,
+    ))
+    return SW.read_view(spark, output)
+
+
+def silent_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the poll responses and keep the silences of each exchange; the last view."""
+    configure(spark)
+    work = new_work_dir(spark, "silent_exchanges")
+    output = os.path.join(work, "silences")
+    stream = SS.stream_snapshots(spark, _stream_source(root, SNAPSHOTS))
+    _run(SW.stream_silent_exchanges(
+        stream, exchanges(spark, root), output, os.path.join(work, "checkpoint"), available_now=True))
+    return SW.read_view(spark, output)
+
+
 # Reports over the feed.
 
 

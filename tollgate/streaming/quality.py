@@ -132,6 +132,34 @@ def run_quality_stream(
     )
 
 
+def deduplicated_stream(
+    source: DataFrame,
+    valid_table: str,
+    failure_table: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """``run_quality_stream`` that writes each ``message_id`` of ``source`` once,
+    however often and however late the bus delivers it.
+
+    The ids seen so far are kept for good. They lie in RocksDB on the executors'
+    disks, with changes saved to the checkpoint, so they need little memory and
+    survive restarts.
+    """
+    spark = source.sparkSession
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    # A query keeps the setting that it was started with.
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return run_quality_stream(
+            source.dropDuplicates(["message_id"]), valid_table, failure_table, checkpoint, trigger, available_now
+        )
+    finally:
+        spark.conf.set(provider, before)
+
+
 def snapshots_to_tables_stream(
     source: DataFrame,
     valid_table: str,
