@@ -149,6 +149,43 @@ def json_text(value: Column) -> Column:
     return without_marks(F.to_json(value))
 
 
+def comparable_text(value: Column) -> Column:
+    """Text that two JSON values share exactly if they are equal.
+
+    Layout, key order, escapes and the way a number is written make no
+    difference: 1, 1.0 and 10e-1 are equal, and so are 0 and -0.
+    """
+    text = json_text(value)
+    plain = F.regexp_replace(F.regexp_replace(text, r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
+    # Outside strings, digits stand in numbers only.
+    pieces = F.transform(
+        F.split(plain, '"'),
+        lambda piece, i: F.when((i % 2 == 0) & piece.rlike("[0-9]"), _comparable_numbers(piece)).otherwise(piece),
+    )
+    return F.array_join(pieces, '"')
+
+
+_ANY_NUMBER = r"-?[0-9][0-9.]*(?:[eE][+-]?[0-9]+)?"
+
+
+def _comparable_numbers(text: Column) -> Column:
+    """``text`` with each number as its digits without outer zeros and a power of ten."""
+    numbers = F.transform(F.regexp_extract_all(text, F.lit(f"({_ANY_NUMBER})")), _comparable_number)
+    between = F.split(text, _ANY_NUMBER)
+    return F.array_join(F.transform(between, lambda t, i: F.concat(t, F.coalesce(F.get(numbers, i), F.lit("")))), "")
+
+
+def _comparable_number(number: Column) -> Column:
+    whole = F.regexp_extract(number, r"^-?([0-9]+)", 1)
+    fraction = F.regexp_extract(number, r"\.([0-9]+)", 1)
+    power = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)", 1).try_cast("decimal(38,0)"), F.lit(0))
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    kept = F.regexp_replace(digits, "0+$", "")
+    shift = power - F.length(fraction) + F.length(digits) - F.length(kept)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    return F.when(digits == "", "0").otherwise(F.concat(sign, kept, F.lit("e"), shift.cast("string")))
+
+
 def json_type(text: Column) -> Column:
     """Kind of a JSON value from its compact JSON text: object, array, string,
     boolean, null or number."""

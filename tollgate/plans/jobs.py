@@ -22,13 +22,16 @@ from tollgate.operators import messages as M
 from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
 from tollgate.operators.partitioning import spread
+from tollgate.plans import changes as CH
 from tollgate.plans import feeder as FD
 from tollgate.plans import history as H
 from tollgate.plans import polls as P
 from tollgate.plans import quality as Q
 from tollgate.plans import replay as RP
 from tollgate.plans import reports as R
+from tollgate.plans import securities as SE
 from tollgate.plans import tracing as TR
+from tollgate.plans import trends as TD
 from tollgate.plans.loading import append_routed, gained_rows, validate_to_tables
 from tollgate.schemas import FAILURE_COLUMNS, VALID_COLUMNS
 from tollgate.session import configure, new_work_dir
@@ -282,6 +285,14 @@ def feeder_batch_job(spark: SparkSession, root: str) -> DataFrame:
     return FD.read_feed(spark, sink).select(*FD.MESSAGE_ATTRIBUTES[:2], "position", "value")
 
 
+def feeder_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish only new and changed records of each poll; the published messages."""
+    sink = os.path.join(new_work_dir(spark, "feeder_changes"), "messages")
+    columns = ("snapshot_id", "position", "exchange")
+    bus.publish_messages(CH.feeder_changes(snapshots(spark, root)), sink, attributes=columns)
+    return bus.read_published(spark, sink).select(*columns, "value")
+
+
 def feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Run the feeder over a folder of raw response files; the published messages."""
     configure(spark)
@@ -505,6 +516,21 @@ def payload_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return H.payload_profile(messages(spark, root))
 
 
+def link_securities_job(spark: SparkSession, root: str) -> DataFrame:
+    return SE.link_securities(assessed_messages(spark, root), new_work_dir(spark, "link_securities"))
+
+
+def failure_rate_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    return TD.failure_rate_shifts(assessed_messages(spark, root))
+
+
+def active_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of valid symbols per day, then count from these alone."""
+    path = os.path.join(new_work_dir(spark, "active_symbols"), "summaries")
+    TD.symbol_summaries(assessed_messages(spark, root)).write.parquet(path)
+    return TD.active_symbols(spark.read.parquet(path))
+
+
 # Reports over the poll responses and what became of their records.
 
 
