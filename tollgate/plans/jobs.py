@@ -238,6 +238,14 @@ def replay_failures_job(spark: SparkSession, root: str) -> DataFrame:
     return moved.select(*Q.field_texts(), "error_details", "original_payload")
 
 
+def repair_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed, then repair the failures that are only badly formatted; the moved rows."""
+    valid, failure, work = fresh_tables(spark, "repair_failures")
+    validate_to_tables(messages(spark, root), valid, failure)
+    moved = RP.repair_failures(spark, valid, failure, os.path.join(work, "repair"))
+    return moved.select(*Q.field_texts(), "error_type", "error_details", "original_payload")
+
+
 # Poll responses and the feeder.
 
 
