@@ -257,9 +257,10 @@ def repair(turns: DataFrame) -> DataFrame:
 
     Turns are taken by number, null first, then by role and text. A null role or
     text counts as one space, and turns without a ``conv_id`` make one conversation;
-    other columns are ignored. An empty table gives no rows. A conversation passes through one task as a stream. Turns wait in
-    memory until their edits are final, mostly for a few turns; where two repairs
-    stay open to the end, as with a single role throughout, all of them wait.
+    other columns are ignored. An empty table gives no rows. A conversation passes
+    through one task as a stream. Turns wait in memory until their edits are final,
+    mostly for a few turns; where two repairs stay open to the end, as with a single
+    role throughout, all of them wait.
     """
     bound_batches(turns.sparkSession)
     known = turns.select(

@@ -1,17 +1,18 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
-Each window of a document (a word with its blanks) is compressed with both; a
-window that the toxic dictionary shortens by more than the ordinary one speaks
-for toxicity. The largest savings of a document are turned into a probability
-by thresholds that are calibrated on labelled texts.
+Two zstandard dictionaries hold what ordinary and what toxic texts are made of.
+Each window of a document (a word with its blanks) is compressed with both, and the
+bytes that the toxic one saves over the ordinary one speak for toxicity. How many
+windows save much is judged against what a text of that length has by chance, so a
+long text is no likelier to count as toxic than a short one. Weights calibrated on
+labelled texts turn this into a probability.
 """
 
 from __future__ import annotations
 
 import random
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +29,14 @@ TOXIC_TEXTS = 3000
 ORDINARY_TEXTS = 6000
 #: Longer words are cut into windows of this many bytes that overlap by half.
 WINDOW = 48
-#: Savings of a text that count.
-FEATURES = 4
-_PIECE = 5
+#: Savings in bytes from which windows are counted, one count each.
+LEVELS = (4, 6, 8, 10, 13)
+#: How far a count may stand out, in standard deviations.
+_MOST = 6
+#: How much the rate of chance savings differs between ordinary texts.
+_VARIATION = 0.3
+#: Letters before a place that its code depends on.
+_CONTEXT = 4
 #: Bytes that a zstandard frame adds to what it holds.
 _FRAME = 9
 _REMEMBERED = 300_000
@@ -45,21 +51,35 @@ def windows_of(text: bytes) -> list[bytes]:
         [w] if len(w) <= WINDOW else [w[a : a + WINDOW] for a in range(0, len(w) - WINDOW // 2, WINDOW // 2)])]
 
 
-_CODES = np.random.default_rng(5).integers(0, 256, (256, 2), dtype=np.uint8)
+def _coded(words: list[bytes]) -> list[bytes]:
+    """Each word between blanks, with two bytes per letter that depend on the letters before it.
 
-
-def _widened(text: bytes) -> bytes:
-    """Two random bytes per byte, so that matches of three bytes are found and
-    letters do not compress without the dictionary."""
-    return _CODES[np.frombuffer(text, dtype=np.uint8)].tobytes()
+    So a match of three places means that seven letters are equal, or the word's
+    start: syllables that all words share save nothing, and letters do not
+    compress without a dictionary.
+    """
+    gap = bytes(_CONTEXT)
+    blocks = [b" " + w + b" " for w in words]
+    letters = np.frombuffer(gap + gap.join(blocks), dtype=np.uint8).astype(np.uint64) + 1
+    codes = np.zeros(len(letters) - _CONTEXT, dtype=np.uint64)
+    for back in range(_CONTEXT + 1):
+        codes = codes * 1_000_003 + letters[back : len(letters) - _CONTEXT + back]
+    codes = (codes * 2_654_435_761 >> 17).astype("<u2").tobytes()
+    out, start = [], 0
+    for block in blocks:
+        out.append(codes[2 * start : 2 * (start + len(block))])
+        start += len(block) + _CONTEXT
+    return out
 
 
 @dataclass
 class ToxicityModel:
-    """Both dictionaries and the calibrated weights; small enough for a task."""
+    """Both dictionaries, how often ordinary windows reach each level, and the
+    calibrated weights; small enough for a task."""
 
     ordinary: bytes
     toxic: bytes
+    rates: list[float]
     weights: list[float]
 
     def scorer(self) -> Scorer:
@@ -71,102 +91,84 @@ class Scorer:
 
     def __init__(self, model: ToxicityModel):
         settings = zstandard.ZstdCompressionParameters(
-            window_log=16, hash_log=13, chain_log=13, min_match=6, strategy=zstandard.STRATEGY_DFAST,
+            window_log=17, hash_log=17, chain_log=17, min_match=6, strategy=zstandard.STRATEGY_DFAST,
             write_checksum=False, write_content_size=False, write_dict_id=False)
         self.compressors = []
         for content in (model.ordinary, model.toxic):
             trained = zstandard.ZstdCompressionDict(content or b" " * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=trained, compression_params=settings))
-        self.weights = np.array(model.weights)
+        self.rates, self.weights = np.array(model.rates), np.array(model.weights)
         self.savings: dict[bytes, int] = {}
 
     def measure(self, windows: list[bytes]) -> None:
-        blocks = [_widened(b" " + w + b" ") for w in windows]
+        blocks = _coded(windows)
         ordinary, toxic = (c.multi_compress_to_buffer(blocks, threads=1) for c in self.compressors)
         # A window that a dictionary does not fit counts with its plain length.
         for i, window in enumerate(windows):
             plain = len(blocks[i]) + _FRAME
             self.savings[window] = min(len(ordinary[i]), plain) - min(len(toxic[i]), plain)
 
-    def features(self, texts: list[bytes]) -> np.ndarray:
-        """The largest savings of each text, in falling order."""
-        out = np.zeros((len(texts), FEATURES))
-        for n, text in enumerate(texts):
-            windows = windows_of(text)
+    def counts(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Different windows of each text, and how many of them reach each level."""
+        out = []
+        for text in texts:
+            windows = set(windows_of(text))
             if len(self.savings) > _REMEMBERED:
                 self.savings.clear()
-            if fresh := list({w for w in windows if w not in self.savings}):
+            if fresh := [w for w in windows if w not in self.savings]:
                 self.measure(fresh)
-            high = sorted([s for s in map(self.savings.__getitem__, windows) if s > 2])[-FEATURES:]
-            out[n, : len(high)] = high[::-1]
-        return out
+            high = [s for s in map(self.savings.__getitem__, windows) if s >= LEVELS[0]]
+            out.append((len(windows), *[sum(s >= level for s in high) for level in LEVELS]))
+        return np.array(out, dtype=float).reshape(-1, 1 + len(LEVELS))
+
+    def features(self, counts: np.ndarray) -> np.ndarray:
+        """How far each count lies above what chance gives a text of that length."""
+        expected = counts[:, :1] * self.rates
+        spread = np.sqrt(expected + 0.3 + (_VARIATION * expected) ** 2)
+        return np.clip((counts[:, 1:] - expected) / spread, -_MOST, _MOST)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        x = np.column_stack([self.features(texts), np.ones(len(texts))])
+        x = np.column_stack([self.features(self.counts(texts)), np.ones(len(texts))])
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 
-def train(sample: list[tuple[bytes, int]], size: int = 8192) -> ToxicityModel:
-    """Train both dictionaries on two thirds of the sample and calibrate on the rest.
+def train(sample: list[tuple[bytes, int]], size: int = 32_768) -> ToxicityModel:
+    """Build both dictionaries, of at most ``size`` letters, from three quarters of the sample and calibrate on the rest.
 
-    The ordinary dictionary is trained on words of ordinary texts. The toxic one
-    holds the parts of words that toxic texts have far more often, the most
-    frequent last, where matches cost least. Without both labels in the sample
-    every score is the share of toxic texts.
+    The toxic dictionary holds the words that toxic texts have far more often,
+    the ordinary one the most frequent other words; frequent words come last,
+    where matches cost least. Joined texts among the ordinary ones teach what
+    long texts have by chance. Without both labels in the sample every score is
+    the share of toxic texts.
     """
     toxic, ordinary = [t for t, y in sample if y], [t for t, y in sample if not y]
     if len(toxic) < 6 or len(ordinary) < 6:
         share = (len(toxic) + 0.01) / (len(sample) + 1)
-        return ToxicityModel(b"", b"", [0.0] * FEATURES + [float(np.log(share / (1 - share)))])
-    learn = [toxic[: 2 * len(toxic) // 3], ordinary[: 2 * len(ordinary) // 3]]
-    counts = [Counter(), Counter()]
-    for group, count in zip(learn, counts):
-        for text in group:
-            count.update([p for w in windows_of(text) for p in _pieces(b" " + w + b" ")])
-    least = max(2, len(learn[0]) // 70)
-    rate = len(learn[0]) / len(learn[1])
-    telling = {p: n for p, n in counts[0].items() if n > 2 and n > 20 * rate * (counts[1][p] + 0.5)}
-    parts = Counter()
-    for text in learn[0]:
-        parts.update({part for w in windows_of(text) if (part := _telling_part(b" " + w + b" ", telling))})
-    content = b""
-    for part, n in sorted(parts.items(), key=lambda x: (-x[1], x[0])):
-        if n >= least and part not in content and len(content) + len(part) <= size:
-            content = part + content
-    frequent = Counter(w for t in learn[1] for w in windows_of(t)).most_common(150)
-    random_order = random.Random(1)
-    words = [b" " + w + b" " for t in learn[1] for w in windows_of(t)]
-    words = random_order.sample(words, min(len(words), 60_000))
-    try:
-        common = zstandard.train_dictionary(size, words).as_bytes()
-    except zstandard.ZstdError:  # too few words to train on: take them as they are
-        common = b"".join(words)[-size:]
-    common += b" " + b" ".join(w for w, _ in reversed(frequent)) + b" "
-    model = ToxicityModel(_widened(common), _widened(content), [0.0] * (FEATURES + 1))
-    # Ordinary words that resemble toxic ones join the ordinary dictionary.
-    alike = Counter(w for t in learn[1] for w in windows_of(t))
-    trial = model.scorer()
-    trial.measure(list(alike))
-    alike = sorted((w for w in alike if trial.savings[w] > 2), key=lambda w: (-alike[w], w))
-    common += b" ".join(reversed(alike[: size // 16])) + b" "
-    model.ordinary = _widened(common)
-    rest = toxic[len(learn[0]):] + ordinary[len(learn[1]):]
-    truth = np.array([1.0] * (len(toxic) - len(learn[0])) + [0.0] * (len(ordinary) - len(learn[1])))
-    model.weights = logistic_fit(model.scorer().features(rest), truth).tolist()
+        return ToxicityModel(b"", b"", [1.0] * len(LEVELS), [0.0] * len(LEVELS) + [float(np.log(share / (1 - share)))])
+    learn = [toxic[: 3 * len(toxic) // 4], ordinary[: 3 * len(ordinary) // 4]]
+    used, common = (Counter(w for t in texts for w in set(windows_of(t))) for texts in learn)
+    # Copies of one text repeat its words after the same neighbours; those count once.
+    pairs = {pair for t in learn[0] for words in [windows_of(t)] for pair in zip([b"", *words], words)}
+    neighbours = Counter(word for _, word in pairs)
+    least, rate = max(3, len(learn[0]) // 60), len(learn[0]) / len(learn[1])
+    telling = {w: n for w in used if (n := min(used[w], neighbours[w])) >= least and n > 20 * rate * (common[w] + 0.5)}
+    frequent = {w: n for w, n in common.most_common(size // 4) if w not in telling}
+    toxic_words, ordinary_words = (
+        b"".join(_coded(sorted(words, key=lambda w: (words[w], w))))[-2 * size :] for words in (telling, frequent))
+    model = ToxicityModel(ordinary_words, toxic_words, [1.0] * len(LEVELS), [0.0] * (len(LEVELS) + 1))
+
+    scorer, draw = model.scorer(), random.Random(1)
+    others = ordinary[len(learn[1]) :]
+    joined = (b"\n".join(draw.choices(others, k=k)) for k in (5, 20, 80) for _ in range(60))
+    positive, negative = scorer.counts(toxic[len(learn[0]) :]), np.vstack([scorer.counts(others), scorer.counts(joined)])
+    windows, *reached = negative.sum(axis=0)
+    scorer.rates = np.array([(n + 0.1) / (windows + 1) for n in reached])
+    truth = np.repeat([1.0, 0.0], [len(positive), len(negative)])
+    model.rates = scorer.rates.tolist()
+    model.weights = logistic_fit(scorer.features(np.vstack([positive, negative])), truth).tolist()
     return model
 
 
-def _pieces(word: bytes) -> list[bytes]:
-    return [word[i : i + _PIECE] for i in range(len(word) - _PIECE + 1)]
-
-
-def _telling_part(word: bytes, telling: dict[bytes, int]) -> bytes:
-    """From the first to the last telling piece, without the much rarer ones, as those are endings."""
-    uses = [telling.get(p, 0) for p in _pieces(word)]
-    places = [i for i, n in enumerate(uses) if n and 2 * n > max(uses)]
-    return word[places[0] : places[-1] + _PIECE] if places else b""
-
-
 def fit(docs: DataFrame, labels: DataFrame, allowed: Column | None = None) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) of ``docs``; see ``labelled_sample`` for the bounds."""
     return train(labelled_sample(docs, labels, "toxic", TOXIC_TEXTS, ORDINARY_TEXTS, allowed))
