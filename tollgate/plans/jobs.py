@@ -23,6 +23,7 @@ from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
 from tollgate.operators.partitioning import spread
 from tollgate.plans import changes as CH
+from tollgate.plans import dependencies as DP
 from tollgate.plans import feeder as FD
 from tollgate.plans import history as H
 from tollgate.plans import polls as P
@@ -528,6 +529,10 @@ def link_securities_job(spark: SparkSession, root: str) -> DataFrame:
     return SE.link_securities(assessed_messages(spark, root), new_work_dir(spark, "link_securities"))
 
 
+def field_dependencies_job(spark: SparkSession, root: str) -> DataFrame:
+    return DP.field_dependencies(assessed_messages(spark, root), new_work_dir(spark, "field_dependencies"))
+
+
 def failure_rate_shifts_job(spark: SparkSession, root: str) -> DataFrame:
     return TD.failure_rate_shifts(assessed_messages(spark, root))
 
