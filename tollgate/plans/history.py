@@ -55,8 +55,9 @@ def figi_conflicts(assessed: DataFrame) -> DataFrame:
     """FIGIs that several valid (``symbol``, ``mic``) listings carry, one row
     per FIGI and listing, with the number of such listings.
 
-    Messages are reduced to one row per FIGI and listing before the listings
-    of a FIGI are counted, so a task gets at most the distinct listings.
+    Messages are reduced to one row per FIGI and listing first. The listings of
+    a FIGI are then counted in an aggregate that combines before the shuffle, so
+    a placeholder that very many listings carry is not gathered in one task.
     """
     carried = M.keep_rows(
         assessed,
@@ -66,8 +67,8 @@ def figi_conflicts(assessed: DataFrame) -> DataFrame:
     listings = carried.groupBy("figi", "symbol", "mic").agg(
         F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen")
     )
-    counted = listings.withColumn("listings", F.count(F.lit(1)).over(Window.partitionBy("figi")))
-    return counted.where(F.col("listings") > 1).select(
+    shared = listings.groupBy("figi").agg(F.count(F.lit(1)).alias("listings")).where("listings > 1")
+    return listings.join(shared, "figi").select(
         "figi", "symbol", "mic", "listings", "first_seen", "last_seen"
     )
 

@@ -209,24 +209,34 @@ def poll_listings(snapshots: DataFrame) -> DataFrame:
 
     Each response is reduced to its symbol set where it was parsed, and the
     responses of one poll are merged into one row: a listing is never larger
-    than the response bodies, which already arrive one row each. The poll
-    ordering carries each listing to the next poll, so the responses are
-    parsed once and nothing is joined back.
+    than the response bodies, which already arrive one row each. Only the poll
+    times are put in order; each poll's listing is then joined to the previous
+    one, so no task gets more than a few listings at a time.
     """
-    keep = ["exchange", "fetched_at"]
-    accepted = S.accepted_snapshots(snapshots, keep)
+    accepted = S.accepted_snapshots(snapshots, ["exchange", "fetched_at"])
     symbols = F.filter(
         F.transform(
             F.col(S.ELEMENTS), lambda e: J.value_text(J.field(J.as_object(e), "symbol"))
         ),
         lambda s: s.isNotNull(),
     )
-    responses = accepted.select(*keep, F.array_distinct(symbols).alias("_symbols"))
-    per_poll = responses.groupBy(*keep).agg(
+    # A struct is never null, so polls without an exchange or time join like any other.
+    poll = F.struct("exchange", "fetched_at").alias("poll")
+    responses = accepted.select(poll, F.array_distinct(symbols).alias("_symbols"))
+    per_poll = responses.groupBy("poll").agg(
         F.array_distinct(F.flatten(F.collect_list("_symbols"))).alias("listing")
     )
-    linked = neighbours(per_poll, "exchange", "fetched_at", carry=("listing",))
-    return linked.select(*keep, "ordinal", "listing", "prev_ts", "prev_listing")
+    # Naming the listing keeps this branch on the same shuffle as the joined
+    # ones, so the responses are parsed once.
+    times = per_poll.where(F.size("listing") >= 0).select("poll.exchange", "poll.fetched_at")
+    linked = neighbours(times, "exchange", "fetched_at").select(
+        poll, "ordinal", "prev_ts",
+        F.when(F.col("prev_ts").isNotNull(), F.struct("exchange", F.col("prev_ts").alias("fetched_at"))).alias("_prev"),
+    )
+    before = per_poll.select(F.col("poll").alias("_prev"), F.col("listing").alias("prev_listing"))
+    return linked.join(per_poll, "poll").join(before, "_prev", "left").select(
+        "poll.exchange", "poll.fetched_at", "ordinal", "listing", "prev_ts", "prev_listing"
+    )
 
 
 def listing_changes(snapshots: DataFrame) -> DataFrame:
