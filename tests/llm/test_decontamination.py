@@ -50,3 +50,11 @@ def test_documents_with_odd_rows(spark, make_docs):
     assert {r["text"] for r in drop_leaking(alike, benchmark).collect()} == {"clean", "clean too"}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_case_of_accented_letters_makes_no_difference(spark, make_docs):
+    item = "où était la très grande forêt après l'été à côté"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = make_docs([(1, f"avant {item.upper()} fin"), (2, "ou etait la tres grande foret")])
+    assert [(r["doc_id"], r["edits"]) for r in find_leaks(docs, benchmark).collect()] == [(1, 0)]
+    assert [r["doc_id"] for r in drop_leaking(docs, benchmark).collect()] == [2]

@@ -32,3 +32,22 @@ def test_written_shards_hold_every_row(spark, make_docs, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.groupBy("shard").count().select("count").distinct().collect() == [(10,)]
     assert sorted(r["text"] for r in back.collect()) == sorted(f"text {i}" for i in range(40))
+
+
+def test_written_shards_keep_clashing_columns_and_repeated_ids(spark, make_docs, tmp_path):
+    docs = make_docs([(7, "a"), (7, "a"), (None, "b"), (None, None)]).selectExpr(
+        "*", "'x' AS shard", "'y' AS slot", "'z' AS _row")
+    write_shards(docs, str(tmp_path / "out"), 2)
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(back.columns) == sorted([*docs.columns, "shard_"])
+    assert back.select(docs.columns).exceptAll(docs).count() == 0 and back.count() == 4
+
+
+def test_a_filter_on_source_skips_most_shards(spark):
+    docs = spark.range(4000).selectExpr(
+        "id AS doc_id", "repeat('x', int(id % 7) * 40) AS text", "concat('l', id % 5) AS lang",
+        "format_string('site-%03d', id * 7919 % 100) AS source")
+    placed = assign_shards(docs).join(docs, "doc_id")
+    ranges = placed.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).collect()
+    read = [sum(r["low"] <= f"site-{i:03}" <= r["high"] for r in ranges) for i in range(100)]
+    assert sum(read) / len(read) <= 8  # of 16 shards

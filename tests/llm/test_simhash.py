@@ -72,6 +72,7 @@ def test_documents_with_odd_rows(make_docs):
 def test_one_row_stays_of_each_group_whatever_the_ids(make_docs):
     docs = make_docs([(None, "one two three four five"), (None, "one two three four five"), (None, "quite another text"),
                       (7, "same id and text"), (7, "same id and text"), (7, "same id with its own text")])
+    docs = docs.selectExpr("*", "5 AS _row")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r["text"] for r in kept.collect()) == sorted({r["text"] for r in docs.collect()})

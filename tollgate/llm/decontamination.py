@@ -224,9 +224,14 @@ def _closest(length: int, places: dict[int, int], text: list[int]) -> tuple[int,
     return best
 
 
+def _lower_bytes() -> Column:
+    """The text in lower case, accented letters included, as UTF-8."""
+    return F.lower(text_of()).cast("binary")
+
+
 def _shared_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The benchmark's items as (id, text), in blocks of bounded size."""
-    items = benchmark.select("item_id", text_of().cast("binary").alias("text")).distinct()
+    items = benchmark.select("item_id", _lower_bytes().alias("text")).distinct()
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
@@ -244,7 +249,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing, and items of fewer than five words are not searched for.
     """
     bound_batches(docs.sparkSession)
-    texts = docs.select("doc_id", text_of().cast("binary").alias("text"))
+    texts = docs.select("doc_id", _lower_bytes().alias("text"))
     found = None
     for shared in _shared_blocks(benchmark):
 
@@ -283,4 +288,4 @@ def _leaks(shared: Broadcast) -> Column:
             found[[text for text, *_ in index.find(texts.tolist())]] = True
             yield pd.Series(found)
 
-    return leaks(text_of().cast("binary"))
+    return leaks(_lower_bytes())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tollgate.llm.common import settle, text_of
+from tollgate.llm.common import free_name, settle, text_of
 
 #: Bits per dimension of the grid.
 GRID_BITS = 5
@@ -47,15 +47,24 @@ def with_curve_index(df: DataFrame, cells: list[Column], name: str, bits: int =
     )
 
 
-def default_cells(bits: int = GRID_BITS) -> list[Column]:
-    """Language, source and text length (by powers of two) as grid coordinates.
+def value_cells(docs: DataFrame, column: str, bits: int = GRID_BITS) -> Column:
+    """Cut the sorted values of a text column into ranges, as a grid coordinate.
 
-    Null values share a cell with the empty string.
+    Neighbouring values share a cell or have neighbouring ones, so a shard covers
+    a short range of them. Null shares a cell with the empty string. Spark cuts
+    the distinct values into ranges; only the first value of each reaches the driver.
     """
-    steps = 1 << bits
-    spread = [F.pmod(F.crc32(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary")), F.lit(steps))
-              for c in ("lang", "source")]
-    return [*spread, F.least(F.floor(F.log2(F.octet_length(text_of()) + F.lit(1))), F.lit(steps - 1))]
+    value, steps = F.coalesce(F.col(column).cast("string"), F.lit("")), 1 << bits
+    ranges = docs.select(value.alias("value")).distinct().repartitionByRange(steps, "value")
+    firsts = sorted(r["first"] for r in ranges.groupBy(F.spark_partition_id()).agg(F.min("value").alias("first")).collect())
+    bounds = sorted({firsts[i * len(firsts) // steps] for i in range(steps)} - {firsts[0]}) if firsts else []
+    return sum((F.when(value >= bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+
+
+def default_cells(docs: DataFrame, bits: int = GRID_BITS) -> list[Column]:
+    """Language, source and text length (by powers of two) as grid coordinates."""
+    length = F.least(F.floor(F.log2(F.octet_length(text_of()) + F.lit(1))), F.lit((1 << bits) - 1))
+    return [value_cells(docs, "lang", bits), value_cells(docs, "source", bits), length]
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, cells: list[Column] | None = None) -> DataFrame:
@@ -69,11 +78,12 @@ def assign_shards(docs: DataFrame, shards: int = 16, cells: list[Column] | None
     text is cut wherever a run ends. Null texts count as empty; rows that
     repeat an id each get a slot of their own.
     """
+    cells = cells or default_cells(docs)
     keyed = settle(with_curve_index(
         docs.select("doc_id", (F.octet_length(text_of()) + 1).cast("long").alias("size"),
                     F.crc32(text_of().cast("binary")).alias("text_crc32"),
-                    *[c.alias(f"_cell{i}") for i, c in enumerate(cells or default_cells())]),
-        [F.col(f"_cell{i}") for i in range(len(cells or default_cells()))], "curve",
+                    *[c.alias(f"_cell{i}") for i, c in enumerate(cells)]),
+        [F.col(f"_cell{i}") for i in range(len(cells))], "curve",
     ).select("doc_id", "size", "text_crc32", "curve"), "shard-keys")
     order = ["curve", "text_crc32", "doc_id"]
     runs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -97,10 +107,15 @@ def assign_shards(docs: DataFrame, shards: int = 16, cells: list[Column] | None
 def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
     """Write ``docs`` under ``path``, one folder per shard, each sorted along the curve.
 
-    Needs unique ids. Each row is sent to its shard's writer once; files of a
-    shard hold a contiguous stretch of its slots.
+    All rows and columns are kept, also where ids repeat or are missing. The
+    folders are named by ``shard``, with underscores added if ``docs`` has such a
+    column. Each row is sent to its shard's writer once; files of a shard hold a
+    contiguous stretch of its slots.
     """
-    placed = assign_shards(docs, shards).select(F.col("doc_id").alias("_id"), "shard", "slot")
-    (docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-     .repartitionByRange(F.col("shard"), F.col("slot")).sortWithinPartitions("shard", "slot")
-     .drop("slot").write.partitionBy("shard").parquet(path))
+    number, folder, slot = (free_name(docs, name) for name in ("_row", "shard", "_slot"))
+    rows = settle(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    placed = assign_shards(rows.withColumn("doc_id", F.struct("doc_id", F.col(number).alias("row"))), shards).select(
+        F.col("doc_id.row").alias(number), F.col("shard").alias(folder), F.col("slot").alias(slot))
+    (rows.join(placed, number).drop(number)
+     .repartitionByRange(folder, slot).sortWithinPartitions(folder, slot)
+     .drop(slot).write.partitionBy(folder).parquet(path))

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.common import bound_batches, components, settle, text_of
+from tollgate.llm.common import bound_batches, components, free_name, settle, text_of
 
 #: The keys guarantee to find every pair up to this many differing bits.
 MAX_BITS = 4
@@ -201,8 +201,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int
     id only if its whole group has none. The rows are written once with a
     number of their own, as ids need not tell them apart.
     """
-    rows = settle(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    number = free_name(docs, "_row")
+    rows = settle(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(number).alias("row"))
     groups = near_duplicates(rows.select(order.alias("doc_id"), "text"), shingle, max_bits)
-    kept = groups.where("doc_id._row = component_id._row").select("doc_id._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(number))
+    return rows.join(kept, number, "left_semi").drop(number)
