@@ -255,3 +255,18 @@ def test_load_without_cache_writes_the_same_rows(spark, odd, tmp_path):
         assert _bag(T.read_table(spark, a), columns) == _bag(T.read_table(spark, b), columns)
     total = T.read_table(spark, recomputed[0]).count() + T.read_table(spark, recomputed[1]).count()
     assert total == messages.count()
+
+
+def test_a_load_computes_each_message_once(spark, tmp_path):
+    messages = _bodies(spark, [b"{}", b"no object", b'{"symbol": "A"}'] * 5)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    tables = _tables(spark, tmp_path)
+    validate_to_tables(messages.select("value").mapInPandas(counted, "value binary"), *tables)
+    assert computed.value == messages.count()
+    assert sum(T.read_table(spark, table).count() for table in tables) == computed.value

@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     tables(validate)
     validate.add_argument(
         "--cache", action="store_true",
-        help="keep the parsed feed for both appends instead of parsing it once per table",
+        help="keep the parsed feed with the executors instead of in the shared working folder",
     )
 
     validate_stream = commands.add_parser("validate-stream", help="validate messages as they land")
