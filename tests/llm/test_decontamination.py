@@ -58,3 +58,8 @@ def test_case_of_accented_letters_makes_no_difference(spark, make_docs):
     docs = make_docs([(1, f"avant {item.upper()} fin"), (2, "ou etait la tres grande foret")])
     assert [(r["doc_id"], r["edits"]) for r in find_leaks(docs, benchmark).collect()] == [(1, 0)]
     assert [r["doc_id"] for r in drop_leaking(docs, benchmark).collect()] == [2]
+
+
+def test_index_of_a_small_benchmark_is_small():
+    index = ItemIndex([(i, t.encode()) for i, t in enumerate(ITEMS)])
+    assert sum(marks.nbytes for _, allowed, *_ in index.walks for marks in allowed) < 4 << 20
