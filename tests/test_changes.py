@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -72,3 +73,20 @@ def test_equal_values_written_in_other_ways(spark):
     for r in found.orderBy("snapshot_id", "position").collect():
         positions[r["snapshot_id"]].append(r["position"])
     assert positions == {0: [0, 1, 2, 3, 4, 5], 2: [0, 1, 2, 3, 4, 6], 4: [0, 2]}
+
+
+def test_responses_without_an_id_or_with_a_repeated_one(spark):
+    # Made-up polls of one exchange, in order; the last one landed twice.
+    polls = [(1, "[1, 2]"), (None, "[1, 2, 2]"), (3, "[1, 3]"), (4, "[]"), (5, "[3, 3, 4]"), (6, "[4, 5]"), (6, "[4, 5]")]
+    rows = spark.createDataFrame([(i, n, "US", 200, b) for n, (i, b) in enumerate(polls)],
+                                 "snapshot_id long, n int, exchange string, http_status int, body string")
+    found = feeder_changes(rows.selectExpr("*", "timestamp_seconds(1700000000 + n) AS fetched_at")).collect()
+    assert sorted((r["snapshot_id"] or 0, r["position"]) for r in found) == [
+        (0, 0), (0, 1), (1, 0), (1, 1), (3, 0), (3, 1), (5, 0), (5, 2)]
+
+
+def test_elements_stay_where_they_are_parsed(spark, small):
+    changes = feeder_changes(jobs.snapshots(spark, small))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(snapshot_id#\w+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(snapshot_id#\w+, content", plan)

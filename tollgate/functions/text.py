@@ -1,4 +1,4 @@
-"""UTF-8 decoding of raw message bytes as native Spark expressions."""
+"""UTF-8 decoding of raw message bytes, and digests of texts, as native Spark expressions."""
 
 from __future__ import annotations
 
@@ -22,3 +22,9 @@ def decode_utf8(value: Column) -> Column:
     Well-formed text is returned exactly, a leading byte-order mark included.
     """
     return F.make_valid_utf8(raw_text(value))
+
+
+def digest(text: Column) -> Column:
+    """The first 16 bytes of the SHA-256 of ``text``: enough to tell any texts
+    apart, and a quarter of what its hexadecimal form adds to a shuffle."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))

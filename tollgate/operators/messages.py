@@ -94,21 +94,27 @@ def stamp_processing_time(df: DataFrame, clock: Column | None = None) -> DataFra
     return df.withColumn(PROCESSING_TIMESTAMP, stamp)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Return ``df`` unchanged, but fenced so the optimizer cannot copy its
     computed columns into filters placed on top of it.
 
     Without the fence a filter on a derived column such as ``parseable`` is
     pushed below the projection with the whole parse inlined into it, and the
     parse then runs once for the filter and again for the output.
+
+    ``keys`` name input columns that stay outside the fence, so Spark still knows
+    when the rows are partitioned by them and need no further shuffle.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    fenced = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+    return df.select(*keys, F.inline(F.array(fenced))).select(*df.columns)
 
 
-def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+def keep_rows(
+    df: DataFrame, condition: Column, columns: list[str], keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Select ``columns`` of the rows where ``condition`` holds, computing each
-    column once however the condition is built."""
-    fenced = evaluate_once(df.select(*columns, condition.alias("__keep")))
+    column once however the condition is built; ``keys``: see ``evaluate_once``."""
+    fenced = evaluate_once(df.select(*columns, condition.alias("__keep")), keys)
     return fenced.where(F.col("__keep")).drop("__keep")
 
 

@@ -62,10 +62,13 @@ def snapshot_acceptance(df: DataFrame) -> DataFrame:
     )
 
 
-def accepted_snapshots(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Accepted responses with ``columns``, ``_elements`` and ``record_count``."""
+def accepted_snapshots(df: DataFrame, columns: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted responses with ``columns``, ``_elements`` and ``record_count``.
+
+    ``keys`` name those of ``columns`` by which ``df`` is partitioned; the result
+    and its elements then count as partitioned by them too."""
     judged = snapshot_acceptance(df)
-    return keep_rows(judged, F.col("accepted"), [*columns, ELEMENTS, "record_count"])
+    return keep_rows(judged, F.col("accepted"), [*columns, ELEMENTS, "record_count"], keys)
 
 
 def guard_snapshots(df: DataFrame) -> DataFrame:
