Shuffle poll responses once in recover_lost_records

Symptom: recover_lost_records shuffled every poll response three times: twice to spread it for parsing and once to find the lost records in it. Records and messages were compared by 64-character digests.
Evidence: On 2,529 responses and 517,000 messages, shuffles wrote and read 241 MB; 111 MB of it were responses and 74 MB digests. 50 MB more spread the messages for parsing, which stays as it is.
Fix: Responses are dealt out by id once, and both steps read the same shuffle. Digests have 16 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 580 s, shuffle 2.19 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.26 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2695 -> 2346 s, shuffle 10.49 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.62 GB, longest task 99 -> 35 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 625 -> 676 s, shuffle 2.04 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.30 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.functions import text as X
 from tollgate.operators import messages as M
 from tollgate.operators import snapshots as S
 from tollgate.operators import validate as V
@@ -28,7 +29,7 @@ ORIGIN = ("snapshot_id", "position")
 
 def _content() -> Column:
     """Digest of whether a parsed row is a record, and of its ten field texts."""
-    return F.sha2(F.to_json(F.struct("parseable", *Q.field_texts())), 256)
+    return X.digest(F.to_json(F.struct("parseable", *Q.field_texts())))
 
 
 def deliveries(snapshots: DataFrame, traced: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def deliveries(snapshots: DataFrame, traced: DataFrame) -> DataFrame:
     without a position; messages that name no such record give a row without
     a state.
     """
-    elements = S.accepted_snapshots(snapshots, ["snapshot_id"]).select(
+    # With the exchange, these are the columns that lost_records reads, so Spark can share the shuffle.
+    elements = S.accepted_snapshots(snapshots, ["snapshot_id", "exchange"]).select(
         "snapshot_id", F.posexplode_outer(S.ELEMENTS).alias("position", "element")
     )
     records = M.parse_documents(elements, F.col("element"), F.lit(None).cast("string")).select(
@@ -75,16 +77,18 @@ def lost_records(snapshots: DataFrame, traced: DataFrame) -> DataFrame:
 
     The places of a response's lost records are gathered on one row, which is
     never larger than the response itself; only responses that lost something
-    are parsed again.
+    are parsed again. Responses are dealt out by id once, for both steps.
     """
-    lost = deliveries(snapshots, traced).where(
+    # The join needs ids; filtering for them here keeps both uses of the responses alike.
+    dealt = snapshots.where("snapshot_id IS NOT NULL").repartition("snapshot_id")
+    lost = deliveries(dealt, traced).where(
         F.col("state").isin(MISSING, ALTERED) & F.col("position").isNotNull()
     )
     places = lost.groupBy("snapshot_id").agg(
         F.collect_list(F.struct("position", F.col("state").alias("reason"))).alias("_lost")
     )
     affected = S.accepted_snapshots(
-        snapshots.join(places, "snapshot_id"), ["snapshot_id", "exchange", "_lost"]
+        dealt.join(places, "snapshot_id"), ["snapshot_id", "exchange", "_lost"]
     )
     picked = F.transform(
         "_lost",
